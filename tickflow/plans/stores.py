@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tickflow.session import checkpoint_root, scratch_dir
+from tickflow.session import materialize, scratch_dir
 from tickflow.sources.store import Store
 from tickflow.sources.tables import read_table
 
@@ -21,11 +21,4 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None,
     return store
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Fix a result before the tables it was computed from are written to.
-
-    ``checkpoint`` writes to the session's shared checkpoint folder, so the
-    result survives the loss of the executors that computed it.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+__all__ = ["open_store", "materialize"]
