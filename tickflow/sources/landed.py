@@ -43,6 +43,18 @@ def universe(symbol_dim: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_parsing(polls: DataFrame) -> DataFrame:
+    """Spread a landed-poll scan over all cores when it has fewer partitions than cores.
+
+    Parsing is CPU-bound per row; a large landing area already scans in
+    many splits and is left as it is.
+    """
+    cores = polls.sparkSession.sparkContext.defaultParallelism
+    if polls.rdd.getNumPartitions() < cores:
+        return polls.repartition(cores)
+    return polls
+
+
 def _attach_universe(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
     return polls.crossJoin(F.broadcast(universe(symbol_dim)))
 
@@ -60,30 +72,40 @@ def parse_polls(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
     and parsed price), ``single`` (single tickers) and ``quotes`` (keyed
     quotes: provider id and exact usd value, in key order).
     """
-    p = _attach_universe(polls, symbol_dim)
+    p = _attach_universe(spread_for_parsing(polls), symbol_dim)
     body = F.col("body")
     endpoint = F.col("endpoint")
-
-    raw_list = F.from_json(body, TICKER_LIST)
-    is_array = F.expr("json_array_length(body)").isNotNull()
+    # Every body is parsed once, in this projection. The non-deterministic
+    # column keeps the optimizer from pushing later filters below it, which
+    # would re-run the JSON parsers inside each pushed predicate.
+    p = p.select(
+        "*",
+        F.from_json(body, TICKER_LIST).alias("_list"),
+        F.expr("json_array_length(body)").isNotNull().alias("_is_array"),
+        F.expr("json_object_keys(body)").isNotNull().alias("_is_object"),
+        F.when(endpoint == "ticker_single", F.from_json(body, TICKER_SINGLE)).alias("_single"),
+        F.when(endpoint == "keyed_quotes", F.from_json(body, KEYED_QUOTES)).alias("_quotes"),
+        F.when(endpoint == "keyed_quotes", F.from_json(body, KEYED_QUOTES_TEXT)).alias("_qtext"),
+        F.monotonically_increasing_id().alias("_parse_barrier"),
+    )
     entries = F.when(
-        is_array,
-        F.transform(raw_list, lambda e, i: F.struct(
+        F.col("_is_array") & (endpoint == "ticker_list"),
+        F.transform("_list", lambda e, i: F.struct(
             i.alias("position"),
             e["symbol"].alias("symbol"),
             e["price"].alias("price_text"),
             parse_price(e["price"]).alias("price"),
         )),
     )
-    single = F.from_json(body, TICKER_SINGLE)
-    is_object = F.expr("json_object_keys(body)").isNotNull()
-    quotes = F.from_json(body, KEYED_QUOTES)
-    quote_text = F.from_json(body, KEYED_QUOTES_TEXT)
-
-    p = (p.withColumn("entries", entries)
-         .withColumn("single", F.when(is_object, single))
-         .withColumn("quotes", F.when(is_object, F.map_entries(quotes)))
-         .withColumn("_quote_text", F.when(is_object, quote_text)))
+    keep = [c for c in p.columns if not c.startswith("_") or c == "_tracked"] + ["_tracked_ids"]
+    p = p.select(
+        *dict.fromkeys(keep),
+        entries.alias("entries"),
+        F.when(F.col("_is_object"), F.col("_single")).alias("single"),
+        F.when(F.col("_is_object"), F.map_entries("_quotes")).alias("quotes"),
+        F.when(F.col("_is_object"), F.col("_qtext")).alias("_quote_text"),
+        F.monotonically_increasing_id().alias("_parse_barrier"),
+    )
 
     list_problem = (
         F.when(F.col("entries").isNull(), F.lit("body is not a JSON array of objects"))
@@ -121,10 +143,12 @@ def parse_polls(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
     message = (F.when(F.col("error_class") == OK, F.lit(None).cast("string"))
                .when(F.col("error_class") == ERROR, F.concat(F.lit("ERROR_"), F.col("_problem")))
                .otherwise(F.col("error_class")))
-    return (p.withColumn("error_message", message)
-            .withColumn("latency_ms", F.when(F.col("error_class") == OK,
-                                             latency_ms("requested_at", "fetched_at")).otherwise(F.lit(0).cast("long")))
-            .drop("_problem", "_quote_text", "_tracked_ids"))
+    latency = F.when(F.col("error_class") == OK, latency_ms("requested_at", "fetched_at")).otherwise(
+        F.lit(0).cast("long"))
+    out = p.withColumn("error_message", message).withColumn("latency_ms", latency)
+    cols = [c for c in out.columns if c not in ("_problem", "_quote_text", "_tracked_ids", "_parse_barrier")]
+    # Same barrier as above: filters on the class stay above the per-entry checks.
+    return out.select(*cols, F.monotonically_increasing_id().alias("_class_barrier")).drop("_class_barrier")
 
 
 def classify_poll_errors(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
