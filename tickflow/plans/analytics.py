@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import audit, bars, latest, spread
+from tickflow.operators import audit, bars, gaps, latest, spread
 from tickflow.plans.context import Tables, resolve_as_of
 from tickflow.sources import tables as src
 
@@ -105,3 +105,8 @@ def recent_summaries(spark: SparkSession, data_dir: str, as_of: dt.datetime | No
 
 def duplicate_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_tick_report(Tables(spark, data_dir).price_ticks)
+
+
+def feed_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 600) -> DataFrame:
+    """Outages of the primary feed per pair: gaps of at least ``min_gap_seconds`` between stored ticks."""
+    return gaps.feed_gaps(Tables(spark, data_dir).price_ticks, min_gap_seconds)
