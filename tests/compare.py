@@ -1,4 +1,4 @@
-"""Row-bag comparison between a Spark result and a DuckDB reference query."""
+"""Row-bag comparison between a Spark result and a DuckDB query stating the expected rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The tick table contract: defaults, NOT NULL and length limits."""
+"""The tick table rules: defaults, NOT NULL and length limits."""
 
 from __future__ import annotations
 

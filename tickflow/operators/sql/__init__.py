@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several operators compute.
+"""DuckDB SQL stating what several operators compute, used to test them.
 
 Each file reads views named after the stored tables and returns exactly the
 columns of its operator; the test suite runs both and compares the rows.

@@ -173,7 +173,7 @@ def dedup_stored_ticks(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def conform_ticks(spark: SparkSession, data_dir: str, default_source: str = PRIMARY_SOURCE,
                   store_dir: str | None = None) -> DataFrame:
-    """Apply the tick contract; conforming rows go to the conformed table, the rest to quarantine."""
+    """Apply the tick table rules; conforming rows go to the conformed table, the rest to quarantine."""
     t = Tables(spark, data_dir)
     store = open_store(spark, data_dir, store_dir)
     checked = materialize(conform.conform_ticks(t.price_ticks, F.current_timestamp(), default_source))

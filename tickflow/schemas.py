@@ -1,6 +1,6 @@
 """Column layouts of the stored tables and the landed-response table.
 
-Types follow the tick store's contract: prices are decimal(18,8), times are
+Types follow the tick store rules: prices are decimal(18,8), times are
 instants (TimestampType), text limits are checked by ``operators.conform``.
 """
 

@@ -7,7 +7,7 @@ A redelivered poll carries the same content as its first delivery, so
 de-duplicating the derived rows by their key is enough.
 
 The tracked-pair universe is attached as a one-row broadcast (the pair
-dimension is a fixed-size reference table), which lets every per-poll check
+dimension is a fixed-size table), which lets every per-poll check
 run as a row-local expression.
 """
 
