@@ -19,9 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from tickflow.functions import order_key
 from tickflow.operators import gate, keyed
 from tickflow.schemas import PRICE, TICKS
-from tickflow.session import materialize
 from tickflow.sources.store import Store
-from tickflow.streaming.common import EPOCH, append_epoch, file_stream, read_before, with_epoch_schema
+from tickflow.streaming.common import (
+    EPOCH, BatchCache, append_epoch, file_stream, read_before, with_epoch_schema,
+)
 
 OUTCOMES = StructType([
     StructField("id", TICKS["id"].dataType),
@@ -62,6 +63,11 @@ def _key_time_range(batch: DataFrame):
 
 
 def gate_micro_batch(store: Store, batch: DataFrame, epoch: int, symbol_dim: DataFrame) -> None:
+    with BatchCache() as cache:
+        _gate_micro_batch(cache, store, batch, epoch, symbol_dim)
+
+
+def _gate_micro_batch(cache: BatchCache, store: Store, batch: DataFrame, epoch: int, symbol_dim: DataFrame) -> None:
     lo, hi = _key_time_range(batch)
     if lo is None:
         return
@@ -78,8 +84,8 @@ def gate_micro_batch(store: Store, batch: DataFrame, epoch: int, symbol_dim: Dat
     judged = gate.fold_gate(
         prepared, ts_col="timestamp", order=("created_at", "id"), poll_col="id", seq_cols=("id",),
         keep=("created_at",), stored_col="_stored", base_price_col="base_price", base_ts_col="base_ts",
-        move_only_if_newer=True)
-    outcomes = materialize(judged.select(*OUTCOMES.fieldNames(), "created_at"))
+        move_only_if_newer=True, chunk_rows=None)
+    outcomes = cache.keep(judged.select(*OUTCOMES.fieldNames(), "created_at"))
     append_epoch(store, "gate_outcomes", outcomes.select(*OUTCOMES.fieldNames()), epoch)
     ins = (outcomes.where(F.col("outcome") == gate.INSERTED)
            .withColumn("_seq", F.unix_micros("created_at")))
