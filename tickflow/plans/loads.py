@@ -253,15 +253,24 @@ def restate_late_ticks(spark: SparkSession, data_dir: str, since: dt.datetime |
     since = since or resolve_as_of(t, None)
     both = t.price_ticks.select("timestamp", "created_at").unionByName(
         t.secondary_ticks.select("timestamp", "created_at"))
-    touched = (both.where(F.col("created_at") > F.lit(since).cast("timestamp"))
-               .select(F.to_date("timestamp").alias("date")).distinct())
-    # One row per touched calendar day: bounded by the time span, not the data volume.
-    recomputed = (bars.daily_ohlc(t.price_ticks, t.secondary_ticks)
+    touched = materialize(both.where(F.col("created_at") > F.lit(since).cast("timestamp"))
+                          .select(F.to_date("timestamp").alias("date")).distinct())
+    lo, hi = touched.agg(F.min("date"), F.max("date")).first()
+    if lo is None:
+        return spark.createDataFrame([], _RESTATED)
+    # Only the touched days' time range is scanned; one row per touched day is broadcast,
+    # which is bounded by the calendar, not by the data volume.
+    recomputed = (bars.daily_ohlc(t.price_ticks, t.secondary_ticks, lo, hi)
                   .join(F.broadcast(touched), "date", "left_semi"))
     actions = upsert_bars(store, recomputed)
     return actions.select("symbol", "date", *bars_measures(), "action")
 
 
+_RESTATED = ("symbol string, date date, open_price decimal(18,8), high_price decimal(18,8), "
+             "low_price decimal(18,8), close_price decimal(18,8), avg_price decimal(18,8), record_count int, "
+             "sources array<string>, action string")
+
+
 def bars_measures():
     return ["open_price", "high_price", "low_price", "close_price", "avg_price", "record_count", "sources"]
 
