@@ -39,6 +39,10 @@ def polls(spark):
         row(11, "coingecko", "keyed_quotes", '{"bitcoin":{"usd":1},"cardano":{}}'),
         row(12, "binance", "ticker_list", '[{"symbol":"BTCUSDT","price":"1"},{"price":"2"}]'),
         row(13, "coingecko", "keyed_quotes", "<html>busy</html>", status=502),
+        # The same poll id delivered twice with different content: the first delivery counts.
+        row(14, "binance", "ticker_list", '[{"symbol":"BTCUSDT","price":"10"}]', landed_min=1),
+        row(14, "binance", "ticker_list", '[{"symbol":"BTCUSDT","price":"99"},{"symbol":"ETHUSDT","price":"1"}]',
+            landed_min=9),
     ]
     return spark.createDataFrame(rows, LANDED_POLLS)
 
@@ -54,18 +58,20 @@ def test_classification(spark):
     assert got[10][0] == "ERROR"  # a tracked pair's id holds no usd number
     assert got[11][0] == "OK"      # the empty quote belongs to an untracked pair
     assert got[13][0] == "HTTP_502"
-    assert len(got) == 13
+    assert got[14][0] == "OK"
+    assert len(got) == 14
 
 
 def test_ticker_list_ticks(spark):
     rows = landed.ticker_list_ticks(polls(spark), dim(spark)).collect()
     by = {(r.poll_id, r.position): r for r in rows}
-    assert set(by) == {(1, 0), (1, 2), (1, 4)}
+    assert set(by) == {(1, 0), (1, 2), (1, 4), (14, 0)}
+    assert by[(14, 0)].price == D(10)
     assert by[(1, 2)].price == D("2104.5") and by[(1, 2)].price_text == "2.1045e3"
     assert by[(1, 4)].price == D("0.00000001")
     assert by[(1, 0)].timestamp == T + dt.timedelta(milliseconds=1999)
     every = landed.ticker_list_ticks(polls(spark), dim(spark), tracked_only=False).collect()
-    assert {(r.poll_id, r.position) for r in every} == {(1, 0), (1, 1), (1, 2), (1, 3), (1, 4), (2, 0)}
+    assert {(r.poll_id, r.position) for r in every} == {(1, 0), (1, 1), (1, 2), (1, 3), (1, 4), (2, 0), (14, 0)}
     assert [r.price for r in every if r.position == 1 and r.poll_id == 1] == [None]
 
 
@@ -79,7 +85,8 @@ def test_single_and_keyed(spark):
 def test_missing_symbols_and_profile(spark):
     missing = {(r.poll_id, r.symbol) for r in audit.missing_symbols(polls(spark), dim(spark)).collect()}
     assert missing == {(1, "XRPUSDT"), (1, "DOGEUSDT")} | {(3, s) for s in
-                                                          ["BTCUSDT", "ETHUSDT", "SOLUSDT", "XRPUSDT", "DOGEUSDT"]}
+                                                          ["BTCUSDT", "ETHUSDT", "SOLUSDT", "XRPUSDT", "DOGEUSDT"]} \
+        | {(14, s) for s in ["ETHUSDT", "SOLUSDT", "XRPUSDT", "DOGEUSDT"]}
     prof = {r.poll_id: r for r in landed.profile_payloads(polls(spark)).collect()}
     assert prof[1].n_entries == 5 and prof[1].first_symbols[:2] == ["BTCUSDT", "ADAUSDT"]
     assert prof[1].first_prices == ["77102.68000000", "abc", "2.1045e3"]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions import latency_ms, parse_price
+from tickflow.functions import latency_ms, order_key, parse_price
 from tickflow.schemas import PRICE_SQL, PRIMARY_SOURCE, SECONDARY_SOURCE
 
 TICKER_LIST = "array<struct<symbol:string,price:string>>"
@@ -151,18 +151,40 @@ def parse_polls(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
     return out.select(*cols, F.monotonically_increasing_id().alias("_class_barrier")).drop("_class_barrier")
 
 
+def first_deliveries(polls: DataFrame) -> DataFrame:
+    """The delivery that counts for each poll id: the earliest landed (then earliest fetched) row.
+
+    Only (poll_id, landed_at, fetched_at) are read, so the table is small;
+    rows derived from bodies are matched to it with ``keep_first_delivery``
+    and bodies are never shuffled.
+    """
+    k = order_key("landed_at", id_col=F.unix_micros("fetched_at"))
+    return (polls.groupBy("poll_id")
+            .agg(F.min("landed_at").alias("_first_landed"),
+                 F.min_by(F.unix_micros("fetched_at"), k).alias("_first_fetched")))
+
+
+def keep_first_delivery(derived: DataFrame, polls: DataFrame) -> DataFrame:
+    """Rows derived from ``polls`` (carrying poll_id, landed_at, fetched_at) of each poll's first delivery."""
+    first = first_deliveries(polls)
+    cond = ((derived["poll_id"] == first["poll_id"]) & (derived["landed_at"] == first["_first_landed"])
+            & (F.unix_micros(derived["fetched_at"]) == first["_first_fetched"]))
+    return derived.join(first, cond, "left_semi")
+
+
 def classify_poll_errors(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
-    """One row per distinct poll: its failure class, logged message and latency."""
-    return (parse_polls(polls, symbol_dim)
-            .select("poll_id", "source", "endpoint", "error_class", "error_message", "latency_ms",
-                    "requested_at", "fetched_at")
-            .dropDuplicates(["poll_id"]))
+    """One row per distinct poll, from its first delivery: failure class, logged message and latency."""
+    parsed = parse_polls(polls, symbol_dim).select(
+        "poll_id", "source", "endpoint", "error_class", "error_message", "latency_ms",
+        "requested_at", "fetched_at", "landed_at")
+    return keep_first_delivery(parsed, polls).dropDuplicates(["poll_id"])
 
 
 def poll_latency_ms(polls: DataFrame) -> DataFrame:
-    """Request time of every distinct poll in whole milliseconds, failed polls included."""
-    return (polls.select("poll_id", latency_ms("requested_at", "fetched_at").alias("latency_ms"))
-            .dropDuplicates(["poll_id"]))
+    """Request time of every distinct poll (its first delivery) in whole milliseconds, failed polls included."""
+    rows = polls.select("poll_id", "landed_at", "fetched_at",
+                        latency_ms("requested_at", "fetched_at").alias("latency_ms"))
+    return keep_first_delivery(rows, polls).select("poll_id", "latency_ms").dropDuplicates(["poll_id"])
 
 
 def _delivered(polls: DataFrame) -> DataFrame:
@@ -185,10 +207,12 @@ def ticker_list_ticks(polls: DataFrame, symbol_dim: DataFrame, tracked_only: boo
         keep = F.filter("entries", lambda e: F.array_contains(F.col("_tracked"), e["symbol"]))
         parsed = (parsed.withColumn("entries", keep)
                   .where(~F.exists("entries", lambda e: e["price"].isNull())))
-    return (parsed.select("poll_id", "fetched_at", F.explode("entries").alias("e"))
-            .select("poll_id", F.col("e.position").alias("position"), F.col("e.symbol").alias("symbol"),
-                    F.col("e.price_text").alias("price_text"), F.col("e.price").alias("price"),
-                    F.col("fetched_at").alias("timestamp"), F.lit(PRIMARY_SOURCE).alias("source"))
+    rows = (parsed.select("poll_id", "fetched_at", "landed_at", F.explode("entries").alias("e"))
+            .select("poll_id", "landed_at", "fetched_at", F.col("e.position").alias("position"),
+                    F.col("e.symbol").alias("symbol"), F.col("e.price_text").alias("price_text"),
+                    F.col("e.price").alias("price"), F.col("fetched_at").alias("timestamp"),
+                    F.lit(PRIMARY_SOURCE).alias("source")))
+    return (keep_first_delivery(rows, lists).drop("landed_at", "fetched_at")
             .dropDuplicates(["poll_id", "position"]))
 
 
@@ -196,12 +220,12 @@ def ticker_single_ticks(polls: DataFrame) -> DataFrame:
     """One tick per delivered single-pair ticker poll whose body holds a symbol and a decimal price."""
     single = F.from_json(F.col("body"), TICKER_SINGLE)
     is_object = F.expr("json_object_keys(body)").isNotNull()
-    return (_delivered(polls).where(F.col("endpoint") == "ticker_single")
-            .select("poll_id", "fetched_at", "source", F.when(is_object, single).alias("t"))
-            .select("poll_id", F.col("t.symbol").alias("symbol"), parse_price(F.col("t.price")).alias("price"),
-                    F.col("fetched_at").alias("timestamp"), "source")
-            .where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-            .dropDuplicates(["poll_id"]))
+    singles = _delivered(polls).where(F.col("endpoint") == "ticker_single")
+    rows = (singles.select("poll_id", "fetched_at", "landed_at", "source", F.when(is_object, single).alias("t"))
+            .select("poll_id", "landed_at", "fetched_at", F.col("t.symbol").alias("symbol"),
+                    parse_price(F.col("t.price")).alias("price"), F.col("fetched_at").alias("timestamp"), "source")
+            .where(F.col("symbol").isNotNull() & F.col("price").isNotNull()))
+    return keep_first_delivery(rows, singles).drop("landed_at", "fetched_at").dropDuplicates(["poll_id"])
 
 
 def keyed_quote_entries(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
@@ -213,11 +237,12 @@ def keyed_quote_entries(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
     """
     quotes = F.from_json(F.col("body"), KEYED_QUOTES)
     is_object = F.expr("json_object_keys(body)").isNotNull()
-    entries = (_delivered(polls).where(F.col("endpoint") == "keyed_quotes")
-               .select("poll_id", "source", "fetched_at",
-                       F.explode(F.map_entries(F.when(is_object, quotes))).alias("e"))
-               .select("poll_id", "source", "fetched_at", F.col("e.key").alias("provider_id"),
-                       F.col("e.value.usd").alias("usd")))
+    keyed = _delivered(polls).where(F.col("endpoint") == "keyed_quotes")
+    entries = (keyed.select("poll_id", "source", "fetched_at", "landed_at", "requested_at",
+                            F.explode(F.map_entries(F.when(is_object, quotes))).alias("e"))
+               .select("poll_id", "source", "fetched_at", "landed_at", "requested_at",
+                       F.col("e.key").alias("provider_id"), F.col("e.value.usd").alias("usd")))
+    entries = keep_first_delivery(entries, keyed)
     dim = (symbol_dim.where(F.col("provider_id").isNotNull())
            .select("provider_id", "symbol", F.coalesce("tracked", F.lit(False)).alias("tracked")))
     return (entries.join(F.broadcast(dim), "provider_id", "inner")
@@ -239,8 +264,8 @@ def profile_payloads(polls: DataFrame) -> DataFrame:
     arr = F.from_json(F.col("body"), "array<string>")
     syms = F.transform(F.slice(arr, 1, 5), lambda s: F.get_json_object(s, "$.symbol"))
     prices = F.transform(F.slice(arr, 1, 3), lambda s: F.get_json_object(s, "$.price"))
-    return (_delivered(polls).where(F.col("endpoint") == "ticker_list")
-            .where(is_array.isNotNull())
-            .select("poll_id", is_array.alias("n_entries"), syms.alias("first_symbols"),
-                    prices.alias("first_prices"))
-            .dropDuplicates(["poll_id"]))
+    lists = _delivered(polls).where(F.col("endpoint") == "ticker_list")
+    rows = lists.select("poll_id", "landed_at", "fetched_at", is_array.alias("n_entries"),
+                        syms.alias("first_symbols"), prices.alias("first_prices"))
+    return (keep_first_delivery(rows, lists).where(F.col("n_entries").isNotNull())
+            .drop("landed_at", "fetched_at").dropDuplicates(["poll_id"]))
