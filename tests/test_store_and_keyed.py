@@ -70,3 +70,18 @@ def test_duplicate_keys_flags_batch_and_stored_repeats(spark):
     batch = ticks(spark, [(5, "BTCUSDT", 2, 0), (6, "ETHUSDT", 1, 3), (7, "ETHUSDT", 1, 3), (8, "SOLUSDT", 1, 3)])
     dups = {r.id: r._dup for r in keyed.duplicate_keys(batch, stored).collect()}
     assert dups == {5: True, 6: True, 7: True, 8: False}
+
+
+def test_attach_reads_in_place_and_never_writes_there(spark):
+    base_dir = f"{checkpoint_root(spark)}/attached-{uuid.uuid4().hex[:8]}"
+    ticks(spark, [(1, "BTCUSDT", 1, 0), (2, "ETHUSDT", 2, 0)]).write.parquet(base_dir)
+    before = sorted(spark.sparkContext._jvm.java.io.File(base_dir.replace("file:", "")).list())
+    store = _store(spark)
+    store.attach("price_ticks", base_dir)
+    store.attach("price_ticks", "/elsewhere")  # already attached: no effect
+    store.append("price_ticks", ticks(spark, [(3, "SOLUSDT", 3, 1)]), "b1")
+    assert sorted(r.id for r in store.read("price_ticks").collect()) == [1, 2, 3]
+    after = sorted(spark.sparkContext._jvm.java.io.File(base_dir.replace("file:", "")).list())
+    assert before == after
+    store.replace("price_ticks", store.read("price_ticks").where(F.col("id") > 1))
+    assert sorted(r.id for r in store.read("price_ticks").collect()) == [2, 3]

@@ -6,18 +6,19 @@ from pyspark.sql import SparkSession
 
 from tickflow.session import materialize, scratch_dir
 from tickflow.sources.store import Store
-from tickflow.sources.tables import read_table
+from tickflow.sources.tables import table_path
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None, seed=()) -> Store:
     """A store at ``store_dir`` (a new one under the checkpoint folder if None).
 
-    Tables named in ``seed`` that the store does not hold yet are imported
-    from ``data_dir``.
+    Tables named in ``seed`` that the store does not hold yet start from the
+    table of the same name in ``data_dir``, attached in place (never copied,
+    never modified).
     """
     store = Store(spark, store_dir or scratch_dir(spark, "store"))
     for name in seed:
-        store.seed(name, read_table(spark, data_dir, name))
+        store.attach(name, table_path(data_dir, name))
     return store
 
 

@@ -10,6 +10,8 @@ two plain-Parquet moves:
 * **replace**: the new contents become generation ``g<gen+1>``; readers
   always take the newest committed generation. Older generations stay
   on disk untouched (reads of them remain valid).
+* **attach**: a table can start from existing Parquet data read in place;
+  the first generation records its path, and appends land beside it.
 
 Readers use ``recursiveFileLookup`` over the current generation, and folders
 whose name starts with ``_`` (staging) are invisible to Spark's file
@@ -72,6 +74,22 @@ class Store:
     def exists(self, name: str) -> bool:
         return self.generation(name) > 0
 
+    def _base_file(self, name: str, gen: int) -> str:
+        return f"{self._gen_dir(name, gen)}/_base_path"
+
+    def _base_path(self, name: str, gen: int) -> str | None:
+        """The external Parquet data a generation starts from, if it was attached rather than written."""
+        fs, p = self._fs(self._base_file(name, gen))
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()
+
     def read(self, name: str, schema=None) -> DataFrame:
         """The current contents of a table (empty with its schema if it was never written)."""
         schema = schema or TABLES.get(name)
@@ -83,7 +101,12 @@ class Store:
         reader = self.spark.read.option("recursiveFileLookup", "true")
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self._gen_dir(name, gen))
+        own = reader.parquet(self._gen_dir(name, gen))
+        base = self._base_path(name, gen)
+        if base is None:
+            return own
+        external = self.spark.read.schema(schema).parquet(base) if schema is not None else self.spark.read.parquet(base)
+        return external.unionByName(own, allowMissingColumns=True)
 
     def _write_then_move(self, df: DataFrame, final: str, partition_by=None, sort_within=None) -> bool:
         if self._exists(final):
@@ -116,6 +139,25 @@ class Store:
         return gen
 
     def seed(self, name: str, df: DataFrame) -> None:
-        """Import an existing table as the first generation (no-op if the table exists)."""
+        """Import an existing table as the first generation by copying it (no-op if the table exists)."""
         if not self.exists(name):
             self.replace(name, df)
+
+    def attach(self, name: str, path: str) -> None:
+        """Start a table from the Parquet data at ``path`` without copying it (no-op if the table exists).
+
+        The data at ``path`` is only read: appends land in the store beside it,
+        and a replacement writes a new generation that no longer refers to it.
+        """
+        if self.exists(name):
+            return
+        gen_dir = self._gen_dir(name, 1)
+        staging = f"{self.table_dir('_staging')}/{uuid.uuid4().hex}"
+        fs, st = self._fs(staging)
+        fs.mkdirs(st)
+        out = fs.create(self._Path(f"{staging}/_base_path"), False)
+        try:
+            out.write(bytearray(path.encode("utf-8")))
+        finally:
+            out.close()
+        self._rename(staging, gen_dir)
