@@ -23,6 +23,28 @@ TICKER_LIST = "array<struct<symbol:string,price:string>>"
 TICKER_SINGLE = "struct<symbol:string,price:string>"
 KEYED_QUOTES = "map<string,struct<usd:decimal(38,8)>>"
 KEYED_QUOTES_TEXT = "map<string,struct<usd:string>>"
+QUOTE = "struct<usd:decimal(38,8)>"
+QUOTE_TEXT = "struct<usd:string>"
+
+
+def keyed_quotes(body) -> Column:
+    """A keyed-quote body as map<provider id, struct<usd decimal(38,8)>>, NULL unless it is a JSON object.
+
+    The typed parse reads numbers exactly. It fails for a whole body when any
+    value is not an object, so such bodies are read entry by entry instead:
+    those entries become NULL quotes, and numbers there pass through a
+    double (exact up to 17 significant digits).
+    """
+    strict = F.from_json(body, KEYED_QUOTES)
+    loose = F.transform_values(F.from_json(body, "map<string,string>"), lambda k, v: F.from_json(v, QUOTE))
+    return F.coalesce(strict, loose)
+
+
+def keyed_quote_texts(body) -> Column:
+    """Like ``keyed_quotes`` with the usd value as text, to tell a number from a missing value."""
+    strict = F.from_json(body, KEYED_QUOTES_TEXT)
+    loose = F.transform_values(F.from_json(body, "map<string,string>"), lambda k, v: F.from_json(v, QUOTE_TEXT))
+    return F.coalesce(strict, loose)
 
 # A JSON number as text, for values too large for the exact decimal parse.
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
@@ -84,8 +106,8 @@ def parse_polls(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
         F.expr("json_array_length(body)").isNotNull().alias("_is_array"),
         F.expr("json_object_keys(body)").isNotNull().alias("_is_object"),
         F.when(endpoint == "ticker_single", F.from_json(body, TICKER_SINGLE)).alias("_single"),
-        F.when(endpoint == "keyed_quotes", F.from_json(body, KEYED_QUOTES)).alias("_quotes"),
-        F.when(endpoint == "keyed_quotes", F.from_json(body, KEYED_QUOTES_TEXT)).alias("_qtext"),
+        F.when(endpoint == "keyed_quotes", keyed_quotes(body)).alias("_quotes"),
+        F.when(endpoint == "keyed_quotes", keyed_quote_texts(body)).alias("_qtext"),
         F.monotonically_increasing_id().alias("_parse_barrier"),
     )
     entries = F.when(
@@ -235,7 +257,7 @@ def keyed_quote_entries(polls: DataFrame, symbol_dim: DataFrame) -> DataFrame:
     price type or when there is no usd number); ``known`` marks ids of the
     pair dimension and ``tracked`` ids of tracked pairs.
     """
-    quotes = F.from_json(F.col("body"), KEYED_QUOTES)
+    quotes = keyed_quotes(F.col("body"))
     is_object = F.expr("json_object_keys(body)").isNotNull()
     keyed = _delivered(polls).where(F.col("endpoint") == "keyed_quotes")
     entries = (keyed.select("poll_id", "source", "fetched_at", "landed_at", "requested_at",
