@@ -1,5 +1,6 @@
 -- Per tracked pair and UTC day of fetch: the share of successful primary ticker lists that lacked it.
-WITH m AS ({{missing_symbols}}),
+WITH landed_polls AS (SELECT * FROM main.landed_polls WHERE source = 'binance' AND endpoint = 'ticker_list'),
+m AS ({{missing_symbols}}),
 c AS ({{classify_poll_errors}}),
 d AS (
     SELECT poll_id, fetched_at FROM (

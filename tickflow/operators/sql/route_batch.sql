@@ -1,6 +1,7 @@
 -- The newest successful primary ticker list (greatest fetch time, then greatest id) routed into
 -- inserted, skipped and rejected ticks against frozen stored baselines.
-WITH c AS ({{classify_poll_errors}}),
+WITH landed_polls AS (SELECT * FROM main.landed_polls WHERE source = 'binance' AND endpoint = 'ticker_list'),
+c AS ({{classify_poll_errors}}),
 d AS (
     SELECT poll_id, fetched_at FROM (
         SELECT poll_id, fetched_at, row_number() OVER (PARTITION BY poll_id ORDER BY landed_at, fetched_at) AS k
