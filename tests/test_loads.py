@@ -89,3 +89,40 @@ def test_append_strict_all_or_nothing(spark, sf001):
     assert first.duplicate_keys == 0 and not first.failed and first.appended == first.batch_rows
     again = loads.append_strict(spark, sf001, store_dir=root).first()
     assert again.failed and again.appended == 0 and again.duplicate_keys == again.batch_rows
+
+
+def test_partition_layout_replaces_only_given_dates(spark, sf001, t):
+    out_dir = scratch_dir(spark, "by-date")
+    full = loads.partition_tick_store(spark, sf001, out_dir=out_dir)
+    assert full.count() == t.price_ticks.count()
+    day = dt.date(2026, 11, 2)
+    again = loads.partition_tick_store(spark, sf001, out_dir=out_dir, dates=[day])
+    assert again.count() == t.price_ticks.count()
+    per_day = {r.date: r.n for r in again.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert per_day[day] == t.price_ticks.where(F.to_date("timestamp") == F.lit(day)).count()
+    path = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
+    assert sorted(d for d in os.listdir(path) if d.startswith("date="))[0] == "date=2026-10-01"
+
+
+def test_conform_sets_violations_aside(spark):
+    from decimal import Decimal as D
+
+    from tickflow.operators.conform import conform_ticks
+    from tickflow.schemas import TICKS
+
+    now = dt.datetime(2026, 12, 1)
+    ts = dt.datetime(2026, 11, 1)
+    rows = [
+        (1, "BTCUSDT", D(1), ts, None, None),
+        (2, None, D(1), ts, ts, "binance"),
+        (3, "Ä" * 20, D(1), ts, ts, "binance"),      # 20 code points: within the limit
+        (4, "Ä" * 21, D(1), ts, ts, "binance"),
+        (5, "ETHUSDT", None, ts, ts, "binance"),
+        (6, "ETHUSDT", D(1), None, ts, "binance"),
+        (7, "ETHUSDT", D(-1), ts, ts, "x" * 21),
+        (8, "ETHUSDT", D(0), ts, ts, "coingecko"),
+    ]
+    got = {r.id: r for r in conform_ticks(spark.createDataFrame(rows, TICKS), F.lit(now)).collect()}
+    assert got[1].source == "binance" and got[1].created_at == now and got[1].violation is None
+    assert [got[i].violation for i in range(2, 9)] == [
+        "NULL_SYMBOL", None, "SYMBOL_TOO_LONG", "NULL_PRICE", "NULL_TIMESTAMP", "SOURCE_TOO_LONG", None]
