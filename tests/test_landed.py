@@ -40,6 +40,8 @@ def polls(spark):
         row(12, "binance", "ticker_list", '[{"symbol":"BTCUSDT","price":"1"},{"price":"2"}]'),
         row(13, "coingecko", "keyed_quotes", "<html>busy</html>", status=502),
         row(15, "coingecko", "keyed_quotes", '{"bitcoin":{"usd":2.5},"oddcoin":5,"ethereum":{"usd":1e-3}}'),
+        row(16, "coingecko", "keyed_quotes", '{"bitcoin":{"usd":"2.5"}}'),
+        row(17, "coingecko", "keyed_quotes", '{"bitcoin":{"usd":3},"cardano":{"usd":"7"}}'),
         # The same poll id delivered twice with different content: the first delivery counts.
         row(14, "binance", "ticker_list", '[{"symbol":"BTCUSDT","price":"10"}]', landed_min=1),
         row(14, "binance", "ticker_list", '[{"symbol":"BTCUSDT","price":"99"},{"symbol":"ETHUSDT","price":"1"}]',
@@ -61,7 +63,9 @@ def test_classification(spark):
     assert got[13][0] == "HTTP_502"
     assert got[14][0] == "OK"
     assert got[15][0] == "OK"  # a non-object value of an untracked id does not matter
-    assert len(got) == 15
+    assert got[16][0] == "ERROR"  # a tracked pair's usd written as text is not a number
+    assert got[17][0] == "OK"
+    assert len(got) == 17
 
 
 def test_ticker_list_ticks(spark):
@@ -82,7 +86,7 @@ def test_single_and_keyed(spark):
     assert [(r.poll_id, r.price) for r in single] == [(8, D("57889.64"))]
     keyed = {(r.poll_id, r.provider_id): r.price for r in landed.keyed_quote_ticks(polls(spark), dim(spark)).collect()}
     assert keyed == {(10, "bitcoin"): D("0.01486961"), (10, "ethereum"): D("0.00001235"), (11, "bitcoin"): D(1),
-                     (15, "bitcoin"): D("2.5"), (15, "ethereum"): D("0.001")}
+                     (15, "bitcoin"): D("2.5"), (15, "ethereum"): D("0.001"), (17, "bitcoin"): D(3)}
 
 
 def test_missing_symbols_and_profile(spark):

@@ -27,24 +27,37 @@ QUOTE = "struct<usd:decimal(38,8)>"
 QUOTE_TEXT = "struct<usd:string>"
 
 
+# Spark writes a value's raw JSON compactly, so a usd given as a JSON string shows as "usd":".
+_STRING_USD = r'"usd":"'
+
+
+def _numbers_only(parsed: Column, body) -> Column:
+    """Blank the quote of every entry whose usd is a JSON string rather than a number."""
+    raw = F.from_json(body, "map<string,string>")
+    return F.transform_values(
+        parsed, lambda k, v: F.when(~F.coalesce(raw[k].rlike(_STRING_USD), F.lit(False)), v))
+
+
 def keyed_quotes(body) -> Column:
     """A keyed-quote body as map<provider id, struct<usd decimal(38,8)>>, NULL unless it is a JSON object.
 
     The typed parse reads numbers exactly. It fails for a whole body when any
     value is not an object, so such bodies are read entry by entry instead:
     those entries become NULL quotes, and numbers there pass through a
-    double (exact up to 17 significant digits).
+    double (exact up to 17 significant digits). A usd written as a JSON
+    string is not a number, so its quote is NULL too.
     """
     strict = F.from_json(body, KEYED_QUOTES)
     loose = F.transform_values(F.from_json(body, "map<string,string>"), lambda k, v: F.from_json(v, QUOTE))
-    return F.coalesce(strict, loose)
+    return _numbers_only(F.coalesce(strict, loose), body)
 
 
 def keyed_quote_texts(body) -> Column:
-    """Like ``keyed_quotes`` with the usd value as text, to tell a number from a missing value."""
+    """Like ``keyed_quotes`` with the usd value as text, to tell a large number from a missing value."""
     strict = F.from_json(body, KEYED_QUOTES_TEXT)
     loose = F.transform_values(F.from_json(body, "map<string,string>"), lambda k, v: F.from_json(v, QUOTE_TEXT))
-    return F.coalesce(strict, loose)
+    return _numbers_only(F.coalesce(strict, loose), body)
+
 
 # A JSON number as text, for values too large for the exact decimal parse.
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
