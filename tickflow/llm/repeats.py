@@ -31,8 +31,8 @@ from tickflow.llm.words import parts, split_words, text_buffers, windows
 from tickflow.session import configure
 
 WINDOW = 50
-CHUNK_BYTES = 24 << 20
-BUCKET_CODES = 6_000_000
+CHUNK_BYTES = 8 << 20
+BUCKET_CODES = 3_000_000
 
 _LAST = np.iinfo(np.int64).max
 _SENT = "bucket long, chunk long, step int, codes binary, owners binary"
