@@ -17,7 +17,7 @@ from tickflow.functions import order_key
 from tickflow.operators import bars, conform, keyed
 from tickflow.operators.latest import latest_per_symbol
 from tickflow.plans.context import Tables, resolve_as_of
-from tickflow.plans.stores import materialize, open_store
+from tickflow.plans.stores import append_rows, materialize, open_store
 from tickflow.schemas import PRIMARY_SOURCE, SECONDARY_SOURCE
 from tickflow.sources import landed
 from tickflow.sources.store import Store
@@ -33,7 +33,7 @@ def _tracked_list_batch(t: Tables) -> DataFrame:
     return landed.ticker_list_ticks(t.landed_polls, t.symbol_dim, tracked_only=True)
 
 
-def load_new_ticks(store: Store, batch: DataFrame, order, batch_id: str, source: str = PRIMARY_SOURCE,
+def load_new_ticks(store: Store, batch: DataFrame, order, source: str = PRIMARY_SOURCE,
                    table: str = "price_ticks") -> DataFrame:
     """Insert-if-absent of ``batch`` into ``table``; returns the batch with its outcome.
 
@@ -42,19 +42,17 @@ def load_new_ticks(store: Store, batch: DataFrame, order, batch_id: str, source:
     stored = store.read(table)
     outcomes = materialize(keyed.insert_if_absent(batch, stored, order))
     new = keyed.assign_ids(outcomes.where(F.col("outcome") == "inserted"), stored, *order)
-    store.append(table, new.select("id", "symbol", "price", "timestamp",
-                                   F.current_timestamp().alias("created_at"), F.lit(source).alias("source")),
-                 batch_id=batch_id)
+    append_rows(store, table, new.select("id", "symbol", "price", "timestamp",
+                                         F.current_timestamp().alias("created_at"), F.lit(source).alias("source")))
     return outcomes
 
 
-def insert_if_absent(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                     batch_id: str = "ticker-lists") -> DataFrame:
+def insert_if_absent(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append parsed primary ticks whose (symbol, timestamp) is new; the first arrival wins."""
     t = Tables(spark, data_dir)
     store = open_store(spark, data_dir, store_dir, seed=("price_ticks",))
     order = [F.col("timestamp"), F.col("poll_id"), F.col("position")]
-    out = load_new_ticks(store, _tracked_list_batch(t), order, batch_id)
+    out = load_new_ticks(store, _tracked_list_batch(t), order)
     return out.select("poll_id", "position", "symbol", "price", "timestamp", "outcome")
 
 
@@ -79,7 +77,7 @@ def refresh_baselines(spark: SparkSession, data_dir: str, store_dir: str | None
         store.replace("baselines", latest_per_symbol(store.read("price_ticks")))
     before = store.read("baselines")
     order = [F.col("timestamp"), F.col("poll_id"), F.col("position")]
-    outcomes = load_new_ticks(store, _tracked_list_batch(t), order, "baseline-batch")
+    outcomes = load_new_ticks(store, _tracked_list_batch(t), order)
     inserted = outcomes.where(F.col("outcome") == "inserted")
     cand = (before.select("symbol", "price", "timestamp", F.lit(0).alias("_rank"), F.lit(0).alias("position"))
             .unionByName(inserted.select("symbol", "price", "timestamp", F.lit(1).alias("_rank"), "position")))
@@ -105,10 +103,9 @@ def append_strict(spark: SparkSession, data_dir: str, store_dir: str | None = No
     appended = 0
     if not failed:
         rows = keyed.assign_ids(checked, stored, F.col("timestamp"), F.col("poll_id"), F.col("provider_id"))
-        store.append("secondary_ticks", rows.select(
+        appended = append_rows(store, "secondary_ticks", rows.select(
             "id", "symbol", "price", "timestamp", F.current_timestamp().alias("created_at"),
-            F.lit(SECONDARY_SOURCE).alias("source")), batch_id="keyed-quotes")
-        appended = summary["batch_rows"]
+            F.lit(SECONDARY_SOURCE).alias("source")))
     return spark.createDataFrame(
         [(summary["batch_rows"], summary["duplicate_keys"], appended, failed)],
         "batch_rows bigint, duplicate_keys bigint, appended bigint, failed boolean")
@@ -130,9 +127,9 @@ def secondary_quote_load(spark: SparkSession, data_dir: str, store_dir: str | No
     if dups:
         raise JobFailed("duplicate (symbol, timestamp) in the secondary batch; nothing was written")
     rows = keyed.assign_ids(checked, stored, F.col("timestamp"), F.col("poll_id"), F.col("symbol"))
-    store.append("secondary_ticks", rows.select(
+    append_rows(store, "secondary_ticks", rows.select(
         "id", "symbol", "price", "timestamp", F.current_timestamp().alias("created_at"),
-        F.lit(SECONDARY_SOURCE).alias("source")), batch_id="secondary-quotes")
+        F.lit(SECONDARY_SOURCE).alias("source")))
     return checked.select("poll_id", "symbol", "price", "timestamp", "source")
 
 
@@ -157,7 +154,7 @@ def single_ticker_load(spark: SparkSession, data_dir: str, symbol: str = "BTCUSD
     store = open_store(spark, data_dir, store_dir, seed=("price_ticks",))
     polls = t.landed_polls.where((F.col("source") == PRIMARY_SOURCE) & (F.col("endpoint") == "ticker_single"))
     batch = landed.ticker_single_ticks(polls).where(F.col("symbol") == symbol)
-    out = load_new_ticks(store, batch, [F.col("timestamp"), F.col("poll_id")], f"single-{symbol}")
+    out = load_new_ticks(store, batch, [F.col("timestamp"), F.col("poll_id")])
     counts = out.agg(F.count_if(F.col("outcome") == "inserted").alias("inserted"),
                      F.count_if(F.col("outcome") == "skipped").alias("skipped"))
     total = store.read("price_ticks").agg(F.count(F.lit(1)).alias("total_rows"))
@@ -196,7 +193,7 @@ def partition_tick_store(spark: SparkSession, data_dir: str, out_dir: str | None
     t = Tables(spark, data_dir)
     out_dir = out_dir or scratch_dir(spark, "ticks-by-date")
     ticks = t.price_ticks.withColumn("date", F.to_date("timestamp"))
-    if dates:
+    if dates is not None:
         ticks = ticks.where(F.col("date").isin(list(dates)))
     n_days = ticks.select("date").distinct().count()
     n_files = max(1, n_days, ticks.rdd.getNumPartitions())

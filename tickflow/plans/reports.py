@@ -63,4 +63,5 @@ def summary_csv_export(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     back = (spark.read.option("header", True).option("lineSep", "\r\n")
             .schema(", ".join(f"`{h}` string" for h in CSV_HEADER)).csv(target)
             .withColumn("_order", F.monotonically_increasing_id()))
-    return with_position(back, F.col("_order"), name="line_no").select("line_no", *CSV_HEADER)
+    return with_position(back, F.col("_order"), name="line_no").select(
+        F.col("line_no").cast("int").alias("line_no"), *CSV_HEADER)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.session import materialize, scratch_dir
 from tickflow.sources.store import Store
@@ -22,4 +23,13 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None,
     return store
 
 
-__all__ = ["open_store", "materialize"]
+def append_rows(store: Store, table: str, rows: DataFrame) -> int:
+    """Append rows that have new ids as a batch named by its contents; returns how many were stored."""
+    rows = materialize(rows)
+    n, first, mark = rows.agg(F.count(F.lit(1)), F.min("id"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    if n and not store.append(table, rows, f"{first}-{n}-{mark & 0xFFFFFFFFFFFFFFFF:016x}"):
+        raise RuntimeError(f"these {n} rows were already appended to {table}")
+    return n
+
+
+__all__ = ["append_rows", "open_store", "materialize"]

@@ -254,9 +254,13 @@ def ticker_list_ticks(polls: DataFrame, symbol_dim: DataFrame, tracked_only: boo
 def ticker_single_ticks(polls: DataFrame) -> DataFrame:
     """One tick per delivered single-pair ticker poll whose body holds a symbol and a decimal price."""
     single = F.from_json(F.col("body"), TICKER_SINGLE)
+    value = F.try_parse_json("body")
+    text = F.lit(True)
+    for field in ("symbol", "price"):  # a number is read as text too, but is not a string field
+        text &= F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant")) == "STRING"
     is_object = F.expr("json_object_keys(body)").isNotNull()
     singles = _delivered(polls).where(F.col("endpoint") == "ticker_single")
-    rows = (singles.select("poll_id", "fetched_at", "landed_at", "source", F.when(is_object, single).alias("t"))
+    rows = (singles.select("poll_id", "fetched_at", "landed_at", "source", F.when(is_object & text, single).alias("t"))
             .select("poll_id", "landed_at", "fetched_at", F.col("t.symbol").alias("symbol"),
                     parse_price(F.col("t.price")).alias("price"), F.col("fetched_at").alias("timestamp"), "source")
             .where(F.col("symbol").isNotNull() & F.col("price").isNotNull()))

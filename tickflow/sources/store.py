@@ -8,8 +8,9 @@ two plain-Parquet moves:
   exists is skipped, so a job re-run after a lost executor or driver
   never appends twice.
 * **replace**: the new contents become generation ``g<gen+1>``; readers
-  always take the newest committed generation. Older generations stay
-  on disk untouched (reads of them remain valid).
+  always take the newest committed generation, which appears as a whole by one
+  rename. Older generations stay on disk untouched: reads of them remain valid,
+  and the batches committed to them still count as committed.
 * **attach**: a table can start from existing Parquet data read in place;
   the first generation records its path, and appends land beside it.
 
@@ -58,7 +59,9 @@ class Store:
         fs, s = self._fs(src)
         _, d = self._fs(dst)
         fs.mkdirs(d.getParent())
-        return bool(fs.rename(s, d))
+        if not fs.rename(s, d):
+            raise OSError(f"cannot move {src} to {dst}")
+        return True
 
     # -- tables
     def table_dir(self, name: str) -> str:
@@ -108,25 +111,39 @@ class Store:
         external = self.spark.read.schema(schema).parquet(base) if schema is not None else self.spark.read.parquet(base)
         return external.unionByName(own, allowMissingColumns=True)
 
-    def _write_then_move(self, df: DataFrame, final: str, partition_by=None, sort_within=None) -> bool:
-        if self._exists(final):
-            return False
+    def _write_then_move(self, df: DataFrame, final: str, inner: str = "", partition_by=None, sort_within=None) -> None:
+        """Write ``df`` to the folder ``inner`` of a staging folder, then give that its final name."""
         staging = f"{self.table_dir('_staging')}/{uuid.uuid4().hex}"
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        return self._rename(staging, final)
+        writer.parquet(staging + inner)
+        self._rename(staging, final)
 
     def append(self, name: str, df: DataFrame, batch_id: str) -> bool:
         """Append ``df`` as batch ``batch_id``; returns False if that batch was already committed."""
-        gen = max(self.generation(name), 1)
-        return self._write_then_move(df, f"{self._gen_dir(name, gen)}/batch-{batch_id}")
+        if self.has_batch(name, batch_id):
+            return False
+        self._write_then_move(df, f"{self._gen_dir(name, max(self.generation(name), 1))}/batch-{batch_id}")
+        return True
+
+    def _batch_dir(self, name: str, batch_id: str) -> str | None:
+        folders = (f"{self._gen_dir(name, gen)}/batch-{batch_id}" for gen in range(max(self.generation(name), 1), 0, -1))
+        return next((folder for folder in folders if self._exists(folder)), None)
 
     def has_batch(self, name: str, batch_id: str) -> bool:
-        gen = max(self.generation(name), 1)
-        return self._exists(f"{self._gen_dir(name, gen)}/batch-{batch_id}")
+        """Whether the batch was ever committed, be it to a generation that has been replaced since."""
+        return self._batch_dir(name, batch_id) is not None
+
+    def batches(self, name: str) -> list[str]:
+        """Ids of the batches in the current generation."""
+        found = self._list_dirs(self._gen_dir(name, max(self.generation(name), 1)))
+        return sorted(d.removeprefix("batch-") for d in found if d.startswith("batch-"))
+
+    def read_batch(self, name: str, batch_id: str) -> DataFrame:
+        """The rows of one committed batch, as they were written."""
+        return self.spark.read.parquet(self._batch_dir(name, batch_id))
 
     def replace(self, name: str, df: DataFrame, partition_by=None, sort_within=None) -> int:
         """Make ``df`` the new contents of the table; returns the new generation number.
@@ -135,7 +152,7 @@ class Store:
         beside it and only becomes current once complete.
         """
         gen = self.generation(name) + 1
-        self._write_then_move(df, f"{self._gen_dir(name, gen)}/batch-base", partition_by, sort_within)
+        self._write_then_move(df, self._gen_dir(name, gen), "/batch-base", partition_by, sort_within)
         return gen
 
     def seed(self, name: str, df: DataFrame) -> None:
