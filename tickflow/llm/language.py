@@ -26,7 +26,7 @@ from tickflow.session import configure
 BITS = 16
 SIZES = (1, 2, 3)
 #: The regression learns from about this many texts of each language at most.
-SAMPLE_PER_LANGUAGE = 1_000
+SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
 #: Brings the shares of single n-grams, a few thousandths, near to one.
 SCALE = 50.0

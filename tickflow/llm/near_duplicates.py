@@ -9,10 +9,10 @@ which all registers are almost surely taken are never generated.
 
 Documents that agree in all four registers of a band are candidates, and the
 similarity of their shingles decides. Equal texts are one document throughout.
-Members of a bucket are not all compared with each other. Those outside the
-bucket's largest group meet a few members of that group, which joins most of
-them to it; a bucket whose members are still in different groups is looked at
-again with twice as many, until none is left.
+Members of a bucket are not all compared with each other but with a few of them,
+taken from the group that most belong to, if there is one. That joins most others
+to it; a bucket whose members are still in different groups is looked at again
+with about twice as many, until none is left.
 """
 
 from __future__ import annotations
@@ -155,17 +155,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if links is not None:
             grouped = open_.join(links.select(F.col("a").alias("rep"), F.col("b").alias("to")), "rep", "left").select("bucket", "rep", F.coalesce("to", "rep").alias("class"))
         largest = (grouped.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.min("rep").alias("head"))
-                   .groupBy("bucket").agg(F.max(F.struct("n", "class", "head")).alias("top"), F.count("*").alias("classes"))
-                   .where("classes > 1").select("bucket", "top.n", "top.head", F.col("top.class").alias("of")))
+                   .groupBy("bucket").agg(F.max(F.struct("n", "class", "head")).alias("top"), F.count("*").alias("classes"), F.sum("n").alias("all"))
+                   .where("classes > 1").select("bucket", "top", "all"))
         draw = F.shiftrightunsigned(F.xxhash64("rep", F.lit(pivots)), 11) / F.lit(float(1 << 53))
-        chosen = (F.col("class") == F.col("of")) & ((F.col("rep") == F.col("head")) | (draw * F.col("n") < pivots - 1))
-        rest = materialize(grouped.join(largest, "bucket").select("bucket", "rep", (F.col("class") != F.col("of")).alias("outside"), chosen.alias("pivot")))
-        pairs = (rest.where("outside").select("bucket", "rep").join(rest.where("pivot").select("bucket", F.col("rep").alias("b")), "bucket")
+        most = 2 * F.col("top.n") >= F.col("all")
+        chosen = (F.col("rep") == F.col("top.head")) | (~most | (F.col("class") == F.col("top.class"))) & (
+            draw * F.when(most, F.col("top.n")).otherwise(F.col("all")) < pivots - 1)
+        rest = materialize(grouped.join(largest, "bucket").select("bucket", "rep", "class", chosen.alias("pivot")))
+        heads = rest.where("pivot").select("bucket", F.col("rep").alias("b"), F.col("class").alias("of"))
+        pairs = (rest.join(heads, "bucket").where("class != of")
                  .select(F.greatest("rep", "b").alias("a"), F.least("rep", "b").alias("b")).distinct())
         found = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
                  .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
                  .mapInArrow(_similar(similarity), "a long, b long"))
-        links = connected_components(found if links is None else links.unionByName(found))
+        found = materialize(found)
+        if not found.isEmpty():
+            links = connected_components(found if links is None else links.unionByName(found))
         # A pivot has met everyone in its bucket who was not in its group yet.
         open_ = materialize(rest.where("not pivot").select("bucket", "rep"))
         pivots *= 2

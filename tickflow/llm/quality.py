@@ -29,7 +29,7 @@ BITS = 17
 SIZES = (3, 4)
 AGAIN = 1
 #: The classifier learns from about this many documents of each label at most.
-SAMPLE_PER_LABEL = 2_000
+SAMPLE_PER_LABEL = 600
 ACCEPT = 0.7
 
 
@@ -76,7 +76,7 @@ class QualityModel:
         return total / np.maximum(count, 1) + self.bias
 
 
-def train(examples: list[tuple[int, np.ndarray, np.ndarray]], prior: float, dim: int = 8, epochs: int = 5, rate: float = 2.0, seed: int = 1) -> QualityModel:
+def train(examples: list[tuple[int, np.ndarray, np.ndarray]], prior: float, dim: int = 8, epochs: int = 12, rate: float = 2.0, seed: int = 1) -> QualityModel:
     """Stochastic gradient descent over (label 0 or 1, buckets, shares). ``prior`` is the log odds of label 1 among all labelled rows."""
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / dim, 1 / dim, (1 << BITS, dim)).astype(np.float32)
