@@ -9,10 +9,9 @@ which all registers are almost surely taken are never generated.
 
 Documents that agree in all four registers of a band are candidates, and the
 similarity of their shingles decides. Equal texts are one document throughout.
-Members of a bucket are not all compared with each other but with a few of them,
-taken from the group that most belong to, if there is one. That joins most others
-to it; a bucket whose members are still in different groups is looked at again
-with about twice as many, until none is left.
+Every member of a bucket is first compared with one of them, which joins most.
+Only buckets whose members are then still in different groups are compared in
+full, in blocks of bounded size that give back links, never pairs to be checked.
 """
 
 from __future__ import annotations
@@ -33,6 +32,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 REGISTERS = 64
 BANDS = 16
+#: About as many members of a bucket meet as many others in one task.
+BLOCK = 500
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,6 +131,26 @@ def _similar(similarity: float):
     return similar
 
 
+def _similar_within(similarity: float):
+    def similar(table: pa.Table) -> pa.Table:
+        """Links between members of different groups; one to each group that a member has links to."""
+        ids, group = (table.column(c).to_numpy() for c in ("rep", "class"))
+        sets = [np.frombuffer(v.as_buffer(), dtype=np.uint32) for v in table.column("shingles").combine_chunks()]
+        sizes = np.array([len(x) for x in sets])
+        names, place = np.unique(np.concatenate(sets), return_inverse=True)
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        groups, counts = np.unique(group, return_counts=True)
+        found: list[tuple[int, int]] = []
+        for k in np.flatnonzero(group != groups[counts.argmax()]):  # members of the largest group are met by all others
+            own = np.zeros(len(names), dtype=bool)
+            own[place[first[k] : first[k + 1]]] = True
+            common = np.add.reduceat(own[place], first[:-1], dtype=np.int64)
+            hits = np.flatnonzero((common >= similarity * (sizes + sizes[k] - common)) & (group != group[k]))
+            found += [(int(ids[k]), int(ids[hits[at]])) for at in np.unique(group[hits], return_index=True)[1]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    return similar
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(id, class_id) of every row: the smallest id among the documents it is linked to, directly or through others.
 
@@ -143,37 +164,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = sketched.groupBy("text_a", "text_b").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
     buckets = distinct.select("rep", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    open_ = materialize(buckets.join(shared, "bucket"))
+    members = materialize(buckets.join(shared, "bucket"))
     links = None
-    if not open_.isEmpty():
-        needed = open_.select(F.col("rep").alias("id")).distinct()
+    if not members.isEmpty():
+        needed = members.select(F.col("rep").alias("id")).distinct()
         sets = materialize(texts.join(needed, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary")
                            .groupBy("id").agg(F.min("shingles").alias("shingles")))
-    pivots = 1
-    while not open_.isEmpty():
-        grouped = open_.withColumn("class", F.col("rep"))
-        if links is not None:
-            grouped = open_.join(links.select(F.col("a").alias("rep"), F.col("b").alias("to")), "rep", "left").select("bucket", "rep", F.coalesce("to", "rep").alias("class"))
-        largest = (grouped.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.min("rep").alias("head"))
-                   .groupBy("bucket").agg(F.max(F.struct("n", "class", "head")).alias("top"), F.count("*").alias("classes"), F.sum("n").alias("all"))
-                   .where("classes > 1").select("bucket", "top", "all"))
-        draw = F.shiftrightunsigned(F.xxhash64("rep", F.lit(pivots)), 11) / F.lit(float(1 << 53))
-        most = 2 * F.col("top.n") >= F.col("all")
-        chosen = (F.col("rep") == F.col("top.head")) | (~most | (F.col("class") == F.col("top.class"))) & (
-            draw * F.when(most, F.col("top.n")).otherwise(F.col("all")) < pivots - 1)
-        rest = materialize(grouped.join(largest, "bucket").select("bucket", "rep", "class", chosen.alias("pivot")))
-        heads = rest.where("pivot").select("bucket", F.col("rep").alias("b"), F.col("class").alias("of"))
-        pairs = (rest.join(heads, "bucket").where("class != of")
-                 .select(F.greatest("rep", "b").alias("a"), F.least("rep", "b").alias("b")).distinct())
-        found = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
-                 .mapInArrow(_similar(similarity), "a long, b long"))
-        found = materialize(found)
-        if not found.isEmpty():
-            links = connected_components(found if links is None else links.unionByName(found))
-        # A pivot has met everyone in its bucket who was not in its group yet.
-        open_ = materialize(rest.where("not pivot").select("bucket", "rep"))
-        pivots *= 2
+        heads = members.groupBy("bucket").agg(F.min("rep").alias("b"))
+        pairs = members.join(heads, "bucket").where("rep != b").select(F.col("rep").alias("a"), "b").distinct()
+        links = connected_components(
+            pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
+            .mapInArrow(_similar(similarity), "a long, b long"))
+        classed = (members.join(links.select(F.col("a").alias("rep"), F.col("b").alias("to")), "rep", "left")
+                   .select("bucket", "rep", F.coalesce("to", "rep").alias("class")))
+        # A bucket of two has had its only comparison.
+        mixed = (classed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+                 .where("n > 2 and low != high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+        own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+        blocks = (classed.join(mixed, "bucket").select("bucket", "rep", "class", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+                  .join(sets.withColumnRenamed("id", "rep"), "rep")
+                  .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep", "class", "shingles"))
+        links = connected_components(links.unionByName(blocks.groupBy("bucket", "i", "j").applyInArrow(_similar_within(similarity), "a long, b long")))
     classes = distinct.select("text_a", "text_b", "rep")
     classes = classes.withColumn("class_id", F.col("rep")) if links is None else (
         classes.join(links.select(F.col("a").alias("rep"), F.col("b").alias("to")), "rep", "left").withColumn("class_id", F.coalesce("to", "rep")))
