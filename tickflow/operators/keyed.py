@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from tickflow.operators.ordering import with_position
 from tickflow.schemas import BAR_MEASURES
+from tickflow.session import materialize
 
 TICK_KEY = ("symbol", "timestamp")
 
@@ -26,6 +27,17 @@ def flag_stored(batch: DataFrame, stored: DataFrame, keys=TICK_KEY, name: str =
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 
 
+def within_times(stored: DataFrame, batch: DataFrame, batch_time: str = "timestamp") -> DataFrame:
+    """The stored ticks in the time range of ``batch``: only they can share its keys.
+
+    The range reaches the scan as two literals, so files of other times are not read.
+    """
+    low, high = batch.agg(F.unix_micros(F.min(batch_time)), F.unix_micros(F.max(batch_time))).first()
+    if low is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col("timestamp").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))))
+
+
 def first_in_batch(batch: DataFrame, order, keys=TICK_KEY, name: str = "_first") -> DataFrame:
     """Add a boolean ``name``: whether the row is the earliest of its key in ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -72,7 +84,7 @@ def merge_bars(stored: DataFrame, batch: DataFrame, now: Column) -> tuple[DataFr
     stored bars without a batch row are kept as they are.
     """
     keys = ["symbol", "date"]
-    b = batch.select(*keys, *[F.col(m).alias(f"_b_{m}") for m in BAR_MEASURES]).withColumn("_in_batch", F.lit(True))
+    b = materialize(batch).select(*keys, *[F.col(m).alias(f"_b_{m}") for m in BAR_MEASURES]).withColumn("_in_batch", F.lit(True))
     joined = stored.join(b, keys, "full_outer")
     matched = F.col("_in_batch") & F.col("id").isNotNull()
     new = F.col("_in_batch") & F.col("id").isNull()
@@ -86,7 +98,8 @@ def merge_bars(stored: DataFrame, batch: DataFrame, now: Column) -> tuple[DataFr
     cols.append(F.when(new, now).otherwise(F.col("created_at")).alias("created_at"))
     cols.append(F.when(F.coalesce(F.col("_in_batch"), F.lit(False)), now).otherwise(F.col("updated_at")).alias("updated_at"))
     action = F.when(matched, F.lit("updated")).when(new, F.lit("inserted"))
-    merged = j.select(*cols, action.alias("action"))
+    # Both results come from one frame: the bars are computed once, and both see the same ids.
+    merged = materialize(j.select(*cols, action.alias("action")))
     return merged.drop("action"), merged.where(F.col("action").isNotNull())
 
 

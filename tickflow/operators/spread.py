@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,17 @@ def divergence_history(price_ticks: DataFrame, secondary_ticks: DataFrame, limit
                     divergent(F.col("diff_pct"), limit).alias("divergent")))
 
 
+def stale_secondary_quotes(price_ticks: DataFrame, secondary_ticks: DataFrame,
+                           limit: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Pairs whose newest secondary quote is older than their newest primary tick by more than ``limit``."""
+    newest = F.max("timestamp")
+    p = primary_ticks(price_ticks).groupBy("symbol").agg(newest.alias("primary_ts"))
+    s = secondary_ticks.groupBy("symbol").agg(newest.alias("secondary_ts"))
+    return (p.join(s, "symbol").withColumn("_lag", F.unix_micros("primary_ts") - F.unix_micros("secondary_ts"))
+            .where(F.col("_lag") > limit // dt.timedelta(microseconds=1))
+            .select("symbol", "primary_ts", "secondary_ts", F.expr("_lag div 1000").alias("lag_ms")))
+
+
 def spread_report_lines(spread: DataFrame) -> DataFrame:
     """Console lines of the spread report; a missing quote and its percentage show as zero."""
     line = F.concat(

@@ -61,6 +61,12 @@ def divergence_history(spark: SparkSession, data_dir: str, limit=spread.DIVERGEN
     return spread.divergence_history(t.price_ticks, t.secondary_ticks, limit)
 
 
+def stale_secondary_quotes(spark: SparkSession, data_dir: str,
+                           limit: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return spread.stale_secondary_quotes(t.price_ticks, t.secondary_ticks, limit)
+
+
 def latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_per_symbol(Tables(spark, data_dir).price_ticks)
 

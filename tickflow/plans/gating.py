@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions import order_key
-from tickflow.operators import gate, keyed
+from tickflow.operators import gate, keyed, tuning
 from tickflow.operators.latest import latest_per_symbol
 from tickflow.plans.context import Tables
 from tickflow.plans.stores import materialize, open_store
@@ -94,6 +96,18 @@ def lockout_periods(spark: SparkSession, data_dir: str, min_ticks: int = 10) ->
     return gate.lockout_periods(gate.validate_history(t.price_ticks, t.symbol_dim), min_ticks)
 
 
+def threshold_backtest(spark: SparkSession, data_dir: str, candidates=tuning.CANDIDATES) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tuning.threshold_backtest(t.price_ticks, t.symbol_dim, candidates)
+
+
+def confirm_rejects(spark: SparkSession, data_dir: str, max_age: dt.timedelta = dt.timedelta(hours=1),
+                    limit=1) -> DataFrame:
+    t = Tables(spark, data_dir)
+    history = materialize(gate.validate_history(t.price_ticks, t.symbol_dim).where(F.col("outcome") == gate.REJECTED))
+    return tuning.confirm_rejects(history, t.secondary_ticks, max_age, limit)
+
+
 def write_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append one audit row per rejected tick of the replayed history.
 

@@ -39,8 +39,8 @@ def load_new_ticks(store: Store, batch: DataFrame, order, source: str = PRIMARY_
 
     ``order`` is the arrival order deciding which row of a repeated key wins.
     """
-    stored = store.read(table)
-    outcomes = materialize(keyed.insert_if_absent(batch, stored, order))
+    stored, batch = store.read(table), materialize(batch)
+    outcomes = materialize(keyed.insert_if_absent(batch, keyed.within_times(stored, batch), order))
     new = keyed.assign_ids(outcomes.where(F.col("outcome") == "inserted"), stored, *order)
     append_rows(store, table, new.select("id", "symbol", "price", "timestamp",
                                          F.current_timestamp().alias("created_at"), F.lit(source).alias("source")))
@@ -95,8 +95,8 @@ def append_strict(spark: SparkSession, data_dir: str, store_dir: str | None = No
     store = open_store(spark, data_dir, store_dir, seed=("secondary_ticks",))
     tracked = F.broadcast(t.symbol_dim.where(F.col("tracked")).select("symbol"))
     batch = landed.keyed_quote_ticks(t.landed_polls, t.symbol_dim).join(tracked, "symbol", "left_semi")
-    stored = store.read("secondary_ticks")
-    checked = materialize(keyed.duplicate_keys(batch, stored))
+    stored, batch = store.read("secondary_ticks"), materialize(batch)
+    checked = materialize(keyed.duplicate_keys(batch, keyed.within_times(stored, batch)))
     summary = checked.agg(F.count(F.lit(1)).alias("batch_rows"),
                           F.coalesce(F.sum(F.col("_dup").cast("long")), F.lit(0)).alias("duplicate_keys")).first()
     failed = summary["duplicate_keys"] > 0
@@ -121,8 +121,8 @@ def secondary_quote_load(spark: SparkSession, data_dir: str, store_dir: str | No
     t = Tables(spark, data_dir)
     store = open_store(spark, data_dir, store_dir, seed=("secondary_ticks",))
     batch = secondary_batch(t.landed_polls, t.symbol_dim)
-    stored = store.read("secondary_ticks")
-    checked = materialize(keyed.duplicate_keys(batch, stored))
+    stored, batch = store.read("secondary_ticks"), materialize(batch)
+    checked = materialize(keyed.duplicate_keys(batch, keyed.within_times(stored, batch)))
     dups = checked.where(F.col("_dup")).limit(1).count()
     if dups:
         raise JobFailed("duplicate (symbol, timestamp) in the secondary batch; nothing was written")
@@ -210,8 +210,6 @@ def upsert_bars(store: Store, batch_bars: DataFrame) -> DataFrame:
     """Merge ``batch_bars`` into the stored daily bars; returns one row per batch bar with action and id."""
     stored = store.read("daily_bars")
     merged, actions = keyed.merge_bars(stored, batch_bars, F.current_timestamp())
-    merged = materialize(merged)
-    actions = materialize(actions)
     store.replace("daily_bars", merged)
     return actions
 

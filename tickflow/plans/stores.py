@@ -23,6 +23,12 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None,
     return store
 
 
+def batch_name(rows: DataFrame, id_col: str) -> str | None:
+    """A name for a set of rows, the same whenever they have the same ids; None for no rows."""
+    n, least, mark = rows.agg(F.count(F.lit(1)), F.min(id_col), F.bit_xor(F.xxhash64(id_col))).first()
+    return f"{least}-{n}-{mark & 0xFFFFFFFFFFFFFFFF:016x}" if n else None
+
+
 def append_rows(store: Store, table: str, rows: DataFrame) -> int:
     """Append rows that have new ids as a batch named by its contents; returns how many were stored."""
     rows = materialize(rows)
@@ -32,4 +38,4 @@ def append_rows(store: Store, table: str, rows: DataFrame) -> int:
     return n
 
 
-__all__ = ["append_rows", "open_store", "materialize"]
+__all__ = ["append_rows", "batch_name", "open_store", "materialize"]

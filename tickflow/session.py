@@ -3,12 +3,13 @@
 All time bucketing in this library is defined in UTC unless a zone is passed,
 so the session time zone is pinned to UTC. Scratch and staging folders live
 under the session's checkpoint directory, which on a cluster is a shared
-file system; only a process that has none (a unit test) gets a local one.
+file system; only a local session that has none (a unit test) gets a local one.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -65,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             current = tempfile.mkdtemp(prefix="tickflow-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir() or current

@@ -121,11 +121,12 @@ class Store:
         writer.parquet(staging + inner)
         self._rename(staging, final)
 
-    def append(self, name: str, df: DataFrame, batch_id: str) -> bool:
+    def append(self, name: str, df: DataFrame, batch_id: str, partition_by=None) -> bool:
         """Append ``df`` as batch ``batch_id``; returns False if that batch was already committed."""
         if self.has_batch(name, batch_id):
             return False
-        self._write_then_move(df, f"{self._gen_dir(name, max(self.generation(name), 1))}/batch-{batch_id}")
+        self._write_then_move(df, f"{self._gen_dir(name, max(self.generation(name), 1))}/batch-{batch_id}",
+                              partition_by=partition_by)
         return True
 
     def _batch_dir(self, name: str, batch_id: str) -> str | None:
