@@ -113,7 +113,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     known = (labels.where(~held_out(id_col) & F.col("quality").isin(0, 1))
              .groupBy(F.col(id_col).alias("id")).agg(F.min("quality").alias("label")))
     sample, counts = labelled_sample(known, "id", "label", sample_per_label)
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
+    # The sample is bounded by sample_per_label, so it goes to the texts, not they to it.
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
             .mapInArrow(_counted, "id long, label int, buckets array<int>, shares array<float>").toArrow().combine_chunks())
     order = np.argsort(rows.column("id").to_numpy(), kind="stable")
     examples = [(rows.column("label")[k].as_py(), np.asarray(rows.column("buckets")[k].values), np.asarray(rows.column("shares")[k].values)) for k in order]
