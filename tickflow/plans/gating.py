@@ -46,12 +46,12 @@ def audit_rows(rejected: DataFrame, stored_rejects: DataFrame) -> DataFrame:
 
 def route_poll(store: Store, polls: DataFrame, symbol_dim: DataFrame, poll_id: int) -> DataFrame:
     """Route one poll's ticks, then append its inserted ticks and reject audit rows to ``store``."""
-    ticks = landed.ticker_list_ticks(polls.where(F.col("poll_id") == poll_id), symbol_dim, tracked_only=True)
+    ticks = materialize(landed.ticker_list_ticks(polls.where(F.col("poll_id") == poll_id), symbol_dim, tracked_only=True))
     stored = store.read("price_ticks")
     judged = gate.judge_snapshot(ticks, latest_per_symbol(stored), symbol_dim)
     accepted = F.col("verdict") == gate.ACCEPTED
     candidates = keyed.first_in_batch(
-        keyed.flag_stored(judged.where(accepted), stored), [F.col("position")], keys=("symbol",))
+        keyed.flag_stored(judged.where(accepted), keyed.within_times(stored, ticks)), [F.col("position")], keys=("symbol",))
     routed = candidates.withColumn(
         "outcome", F.when(~F.col("_stored") & F.col("_first"), F.lit(gate.INSERTED)).otherwise(F.lit(gate.SKIPPED)))
     rejected = judged.where(~accepted).withColumn("outcome", F.lit(gate.REJECTED))
