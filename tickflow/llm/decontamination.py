@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.tables import read, read_documents
+from tickflow.llm.tables import ROW, read, read_documents, with_row_keys
 from tickflow.llm.words import parts, split_words, text_buffers
 from tickflow.session import configure
 
@@ -213,17 +213,22 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "do
     Returns one row per document: (id, n_words, spans, items). ``spans`` are
     joined and in order, as words start to stop and characters from to to;
     ``items`` are the ids of the items found. Null texts have no words; items
-    without words or with a null id are never found. With one block, repeated rows each have their own row;
-    a larger benchmark needs unique ids.
+    without words or with a null id are never found. Rows with null or equal ids
+    each have their own row. For a benchmark of several blocks the documents are
+    numbered, and stored for that unless they have a column ``_row`` with unique numbers.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     asked = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
-    found = [_search(texts, automaton) for automaton in _blocks(asked, window, block_words)]
-    if len(found) > 1:
-        every = reduce(DataFrame.unionByName, found).groupBy("id")
-        found = [every.agg(F.max("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
-                           F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))]
-    return found[0].withColumnRenamed("id", id_col)
+    automata = list(_blocks(asked, window, block_words))
+    text = F.col(text_col).alias("text")
+    if len(automata) == 1:
+        return _search(docs.select(F.col(id_col).alias("id"), text), automata[0]).withColumnRenamed("id", id_col)
+    rows = with_row_keys(docs.select(*dict.fromkeys([id_col, text_col, *(c for c in docs.columns if c == ROW)])))
+    texts = rows.select(F.struct(F.col(ROW).alias("row"), F.col(id_col).alias("id")).alias("id"), text)
+    every = reduce(DataFrame.unionByName, [_search(texts, automaton) for automaton in automata])
+    return (every.groupBy(F.col("id.row").alias("_group"))
+            .agg(F.first("id.id").alias(id_col), F.max("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
+                 F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+            .drop("_group"))
 
 
 def covered_words() -> Column:
