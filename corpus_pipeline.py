@@ -2,7 +2,9 @@
 
 ``run(spark, data_dir)`` takes the ``documents`` table of a data folder through
 all ``STAGES``. Each stage gets what the one before it kept, read from Parquet,
-and every stage but the last returns the columns of ``documents``.
+and every stage but the last returns the columns of ``documents`` and a row
+number. The first stage gives the numbers, and what later stages decide about a
+row is joined by them, as ids can be null or repeated.
 """
 
 from __future__ import annotations
@@ -10,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.credentials import redact, scan_credentials
+from tickflow.llm.credentials import redact_documents
 from tickflow.llm.decontamination import decontaminate
 from tickflow.llm.mixture import mixed_documents
 from tickflow.llm.near_duplicates import drop_near_duplicates
-from tickflow.llm.quality import ACCEPT, fit_quality, score_quality
-from tickflow.llm.tables import read, read_documents
+from tickflow.llm.quality import accepted, fit_quality
+from tickflow.llm.tables import ROW, read, read_documents
 from tickflow.session import configure, scratch_dir
 
 
@@ -27,10 +29,9 @@ def _counted(docs: DataFrame) -> DataFrame:
 def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. Without labels all are accepted."""
     labels = read(configure(spark), data_dir, "labels")
-    rejected = score_quality(docs, fit_quality(docs, labels)).where(F.col("score") < ACCEPT).select("doc_id").distinct()
-    if labels.where("quality is not null").isEmpty():
-        return docs
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    if not labels.where("quality is not null").isEmpty():
+        docs = accepted(docs, fit_quality(docs, labels))
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,16 +48,13 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def redact_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with the values of secrets replaced by placeholders."""
     configure(spark)
-    found = scan_credentials(docs).withColumnRenamed("doc_id", "_found_id")
-    joined = docs.join(found, docs["doc_id"] == F.col("_found_id"), "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    return _counted(joined.withColumn("text", text).select(docs.columns))
+    return _counted(redact_documents(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, with a copy number."""
     configure(spark)
-    return mixed_documents(docs)
+    return mixed_documents(docs).drop(ROW)
 
 
 STAGES = [

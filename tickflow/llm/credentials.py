@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.tables import read_documents
+from tickflow.llm.tables import ROW, read_documents, with_row_keys
 from tickflow.session import configure, materialize
 
 #: (kind, pattern, group that holds the value, least length of the value), in the order in which spans at one place are listed.
@@ -59,11 +59,10 @@ def _spans(text: Column, place: int) -> Column:
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id",
                     owner_col: str = "source") -> DataFrame:
-    """(id, repo, owner, spans) of the documents with candidates; ``spans`` lists them by start, then kind."""
+    """(id, repo, owner, spans) of every document; ``spans`` lists its candidates by start, then kind."""
     found = F.flatten(F.array(*[_spans(F.col(text_col), place) for place in range(len(KINDS))]))
     return (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(repo_col).cast("string"), F.lit("")).alias("repo"),
-                        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"), F.array_sort(found).alias("spans"))
-            .where(F.size("spans") > 0))
+                        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"), F.array_sort(found).alias("spans")))
 
 
 def value_owners(candidates: DataFrame) -> DataFrame:
@@ -86,7 +85,12 @@ def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     list of all their spans. The texts are read once: the candidates, few and
     short, are written to the checkpoint folder before they are counted.
     """
-    candidates = materialize(find_candidates(docs, id_col, text_col, repo_col, owner_col))
+    candidates = materialize(find_candidates(docs, id_col, text_col, repo_col, owner_col).where(F.size("spans") > 0))
+    return judge_candidates(candidates, most_owners).withColumnRenamed("id", id_col)
+
+
+def judge_candidates(candidates: DataFrame, most_owners: int = MOST_OWNERS) -> DataFrame:
+    """(id, spans) as ``scan_credentials`` returns them, from stored candidates."""
     span = F.col("span")
     overlaps = F.exists("spans", lambda s: (s["kind"] != "bare") & (s["start"] < span["stop"]) & (span["start"] < s["stop"]))
     each = (candidates.select("id", "spans", F.explode("spans").alias("span"))
@@ -96,8 +100,7 @@ def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return (each.join(value_owners(candidates), "value_hash")
             .where((span["kind"] != "bare") | live)
             .select("id", F.struct("span.*", "repos", "owners", live.alias("live")).alias("span"))
-            .groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("spans"))
-            .withColumnRenamed("id", id_col))
+            .groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("spans")))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -114,6 +117,15 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
+def redact_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The documents with the values of their secrets replaced, all columns kept. Each row has its own secrets, whatever its id."""
+    rows = with_row_keys(docs)
+    found = scan_credentials(rows, ROW, text_col, **options).withColumnRenamed(ROW, "_found_row")
+    text = F.when(F.col("_found_row").isNull(), rows[text_col]).otherwise(redact(rows[text_col], found["spans"]))
+    return (rows.join(found, rows[ROW] == F.col("_found_row"), "left")
+            .select(*[text.alias(c) if c == text_col else rows[c] for c in docs.columns]))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
@@ -121,10 +133,13 @@ def _listed(spans: Column) -> Column:
 def credentials_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of secrets of each kind per document, a digest of the plain matches and the list of all spans."""
     docs = read_documents(configure(spark), data_dir)
-    found = scan_credentials(docs)
+    # Ids can be null or repeated, so each row is numbered; all rows are stored, without their texts.
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows = materialize(find_candidates(numbered.withColumn("_id", F.struct(ROW, "doc_id")), "_id"))
+    found = judge_candidates(rows.where(F.size("spans") > 0).withColumn("id", F.col(f"id.{ROW}"))).withColumnRenamed("id", ROW)
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return (docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", spans.alias("spans"))
+    return (rows.select("id.*").join(found, ROW, "left").select("doc_id", spans.alias("spans"))
             .select("doc_id", *[of(kind[0]) for kind in BASE_KINDS],
                     F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "bare")), 256).alias("base_sha256"),
                     _listed(F.col("spans")).alias("spans"),

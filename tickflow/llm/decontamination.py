@@ -247,14 +247,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, most_coverage: float = MOST
     """The documents without benchmark passages, all columns kept.
 
     Documents of which more than ``most_coverage`` of the words are hit are left
-    out; others lose the passages. Ids must be unique and not null.
+    out; others lose the passages. Each row is judged by its own text, whatever its id.
     """
-    id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
-    hit = (find_benchmark_passages(docs, items, **options).where(F.size("spans") > 0)
-           .select(F.col(id_col).alias("_hit_id"), F.col("spans").alias("_hit_spans"), (covered_words() > most_coverage * F.col("n_words")).alias("_hit_most")))
-    clean = F.when(F.col("_hit_id").isNull(), docs[text_col]).otherwise(without_spans(docs[text_col], F.col("_hit_spans")))
-    return (docs.join(hit, docs[id_col] == F.col("_hit_id"), "left").where("_hit_most is null or not _hit_most")
-            .select(*[clean.alias(c) if c == text_col else docs[c] for c in docs.columns]))
+    text_col, rows = options.get("text_col", "text"), with_row_keys(docs)
+    hit = (find_benchmark_passages(rows, items, **options | {"id_col": ROW}).where(F.size("spans") > 0)
+           .select(F.col(ROW).alias("_hit_row"), F.col("spans").alias("_hit_spans"), (covered_words() > most_coverage * F.col("n_words")).alias("_hit_most")))
+    clean = F.when(F.col("_hit_row").isNull(), rows[text_col]).otherwise(without_spans(rows[text_col], F.col("_hit_spans")))
+    return (rows.join(hit, rows[ROW] == F.col("_hit_row"), "left").where("_hit_most is null or not _hit_most")
+            .select(*[clean.alias(c) if c == text_col else rows[c] for c in docs.columns]))
 
 
 def benchmark_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:

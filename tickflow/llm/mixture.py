@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.tables import read_documents
+from tickflow.llm.tables import ROW, read_documents, with_row_keys
 from tickflow.llm.words import WORD_PATTERN
 from tickflow.session import configure, materialize
 
@@ -60,12 +60,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns one row per input row: (id, size, source_size, target, copies). A
     null source is a source of its own. Texts that are null or without words have size 0 and no
     effect on the counts; a source that has only such texts gets target 0 and no
-    copies. Rows with equal ids are taken alike. Other columns are ignored.
+    copies. Rows with equal ids are taken alike. A column ``_row`` is kept, other columns are ignored.
 
     A few long documents can take a small source far off its target, so each
     source draws with ``SEEDS`` seeds and keeps the draw that comes closest.
     """
-    sized = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
+    key = [c for c in docs.columns if c == ROW]
+    sized = materialize(docs.select(*key, F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
     targets = (source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats)
                .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
 
@@ -80,19 +81,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     taken = [F.abs(F.sum(F.col("size") * copies(F.lit(k))) - F.first("target")) for k in range(SEEDS)]
     drawn = (rated(targets).groupBy("source").agg(F.array(*taken).alias("off"), *[F.first(c).alias(c) for c in ("source_size", "target", "rate")])
              .withColumn("number", F.array_position("off", F.array_min("off")).cast("int") - 1))
-    return rated(drawn).select(F.col("id").alias(id_col), "size", "source_size", "target", copies(F.col("number")).alias("copies"))
+    return rated(drawn).select(*key, F.col("id").alias(id_col), "size", "source_size", "target", copies(F.col("number")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with all their columns and a copy number from 1.
 
-    ``docs`` must have unique ids. A column ``copy`` of the input is replaced.
+    A column ``copy`` of the input is replaced.
     """
-    id_col = options.get("id_col", "doc_id")
-    taken = mix_sources(docs, **options).where("copies > 0").select(F.col(id_col).alias("_taken_id"), "copies")
     out = docs.drop("copy")
-    return (out.join(taken, out[id_col].eqNullSafe(taken["_taken_id"]))
-            .select(*[out[c] for c in out.columns], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
+    rows = with_row_keys(out)
+    taken = mix_sources(rows, **options).where("copies > 0").select(F.col(ROW).alias("_taken_row"), "copies")
+    return (rows.join(taken, rows[ROW] == F.col("_taken_row"))
+            .select(*[rows[c] for c in out.columns], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
 
 
 def source_mixture_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import connected_components
-from tickflow.llm.tables import read_documents
+from tickflow.llm.tables import ROW, read_documents, with_row_keys
 from tickflow.llm.words import Words, mix, parts, split_words, windows
 from tickflow.session import configure, materialize
 
@@ -195,9 +195,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The document with the smallest id of each class, with all columns; rows with a null id stay."""
-    gone = near_duplicates(docs, id_col, **options).where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_gone_id"))
-    return docs.join(gone, docs[id_col] == F.col("_gone_id"), "left_anti")
+    """One row of each class, that with the smallest id, with all columns. A null id comes after all others."""
+    rows = with_row_keys(docs)
+    classes = near_duplicates(rows, ROW, **options)
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    kept = rows.select(ROW, place.alias("place")).join(classes, ROW).groupBy("class_id").agg(F.min("place").alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,6 +140,19 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
             .mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col))
 
 
+def accepted(docs: DataFrame, model: QualityModel, text_col: str = "text", accept: float = ACCEPT) -> DataFrame:
+    """The rows whose texts score at least ``accept``, with all columns. Each row is judged as it passes, whatever its id."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, text_col):
+                logits = np.clip(shared.value.logits(part.column(text_col)), -30, 30)
+                yield part.filter(pa.array(1 / (1 + np.exp(-logits)) >= accept))
+
+    return docs.mapInArrow(accept_rows, docs.schema)
+
+
 def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document and whether it is accepted."""
     docs = read_documents(configure(spark), data_dir)
