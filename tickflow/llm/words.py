@@ -150,3 +150,8 @@ def split_words(column: pa.Array, separators: np.ndarray = _SPACE, translate: np
     if len(joints):
         start, end = np.sort(np.concatenate([start, joints])), np.sort(np.concatenate([end, joints]))
     return Words(data, start, end, np.searchsorted(start, offsets))
+
+
+#: Lower case for the bytes of A to Z; all others stay as they are.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 32
