@@ -135,8 +135,8 @@ def test_phrases(spark, trie_phrases):
 
 def test_phrase_scores_of_huge_counts_are_exact(spark):
     a, left, right, n = 10**13 + 7, 10**13 + 9, 10**13 + 11, 10**15 + 3
-    counted = spark.createDataFrame([("en", "", n), ("en", "x y", a), ("en", "x", left), ("en", "y", right)], "lang string, phrase string, count long")
-    assert phrases.score_phrases(counted, 1).first().score == 1000 * a * n // (left * right)
+    counted = spark.createDataFrame([("en", "x y", a), ("en", "x", left), ("en", "y", right)], "lang string, phrase string, count long")
+    assert phrases.score_phrases(counted, spark.createDataFrame([("en", n)], "lang string, n long"), 1).first().score == 1000 * a * n // (left * right)
 
 
 # ---------------------------------------------------------------- resampling

@@ -38,6 +38,8 @@ MOST_PER_LANGUAGE = 2000
 MAP_BITS = 27
 #: A trie of so many phrases takes about 50 MB in a task.
 TRIE_PHRASES = 1_500_000
+#: Texts of about this size are searched for new candidates at a time.
+NAMED_BYTES = 2 << 20
 #: Hashes that a task holds before it sends their counts.
 HELD = 1 << 22
 
@@ -69,11 +71,14 @@ class Pieces:
         left = np.repeat(heads[1:], np.diff(heads)) - np.arange(n)
         return cls(words, left, mix(part.column("language").to_numpy().astype(np.uint64)))
 
+    def codes(self) -> np.ndarray:
+        """A hash of each word and its language."""
+        return mix(self.words.hashes() + self.language[self.words.text_of_word()])
+
     def runs(self, frequent: np.ndarray | None, known: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(size, first words, hashes) of all runs whose parts may be frequent; ``frequent`` has the bits of sizes up to ``known``."""
         each = self.words.hashes()
-        at = np.arange(len(each))
-        codes = mix(each + self.language[self.words.text_of_word()])
+        at, codes = np.arange(len(each)), self.codes()
         for size in range(1, longest + 1):
             if size > 1:
                 on = passed[at + 1] & (self.left[at] >= size)
@@ -141,20 +146,18 @@ def candidate_phrases(texts: DataFrame, frequent: np.ndarray, longest: int) -> D
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.uint64)
         for batch in batches:
-            for part in parts(batch, "text"):
+            for part in parts(batch, "text", NAMED_BYTES):
                 pieces = Pieces.of(part)
-                words, of, phrases = pieces.words, [], []
-                text, raw = words.text_of_word(), words.data.tobytes()
-                for size, at, codes in pieces.runs(shared.value, longest, longest):
-                    if size > 1:
-                        codes, index = np.unique(codes, return_index=True)
-                        new = ~np.isin(codes, seen, assume_unique=True)
-                        seen = np.union1d(seen, codes[new])
-                        at = at[index[new]]
-                        of.append(text[at])
-                        phrases += [b" ".join([raw[s:e] for s, e in zip(words.start[k : k + size], words.end[k : k + size])]).decode() for k in at]
-                if phrases:
-                    yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(np.concatenate(of))), pa.array(phrases, pa.string())], ["lang", "phrase"])
+                words, raw = pieces.words, pieces.words.data.tobytes()
+                sizes, at, codes = zip(*pieces.runs(shared.value, longest, longest))
+                size = np.repeat(sizes, [len(a) for a in at])
+                at, codes = np.concatenate(at), np.concatenate(codes)
+                codes, index = np.unique(codes[size > 1], return_index=True)
+                new = np.append(seen, 0)[np.searchsorted(seen, codes)] != codes
+                at, size = at[size > 1][index[new]], size[size > 1][index[new]]
+                seen = np.sort(np.concatenate([seen, codes[new]]))
+                phrases = [b" ".join([raw[s:e] for s, e in zip(words.start[k : k + n].tolist(), words.end[k : k + n].tolist())]).decode() for k, n in zip(at.tolist(), size.tolist())]
+                yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(words.text_of_word()[at])), pa.array(phrases, pa.string())], ["lang", "phrase"])
 
     phrases = materialize(texts.mapInArrow(name, "lang string, phrase string").distinct())
     return phrases.unionByName(phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
@@ -163,15 +166,18 @@ def candidate_phrases(texts: DataFrame, frequent: np.ndarray, longest: int) -> D
 class Trie:
     """A double-array trie: from a state, ``word`` leads to ``base[state] + word`` if ``owner`` there is the state.
 
-    Words are numbers by their place in ``vocabulary``, from 1 on; a phrase starts with its language.
+    ``vocabulary`` has the sorted hashes of the words with their language, ``number`` the number of
+    each; the state of a single word is its number. Words that follow many others have low
+    numbers, which keeps the ways out of a state close together.
     """
 
-    def __init__(self, vocabulary: np.ndarray, base: np.ndarray, owner: np.ndarray):
-        self.vocabulary, self.base, self.owner = vocabulary, base, owner
+    def __init__(self, vocabulary: np.ndarray, number: np.ndarray, base: np.ndarray, owner: np.ndarray):
+        self.vocabulary, self.number, self.base, self.owner = vocabulary, number, base, owner
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word; 0 for words that the trie does not have."""
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at + 1, 0)
+        return np.where(self.vocabulary[at] == hashes, self.number[at], 0)
 
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The next states; 0 where there is none."""
@@ -179,120 +185,126 @@ class Trie:
         return np.where((words > 0) & (self.owner[at] == states), at, 0)
 
     @classmethod
-    def build(cls, vocabulary: np.ndarray, sequences: np.ndarray) -> tuple["Trie", np.ndarray]:
-        """The trie of the rows of ``sequences``, numbers filled up with 0, and the state that each row ends in."""
-        many = len(vocabulary) + 1
-        ends = np.zeros(len(sequences), dtype=np.int64)  # node numbers; 0 is the root
-        parent, word = [np.full(1, -1)], [np.zeros(1, dtype=np.int64)]
-        nodes = 1
-        for column in sequences.T:
+    def build(cls, words: np.ndarray, sequences: np.ndarray) -> tuple["Trie", np.ndarray]:
+        """The trie of the rows of ``sequences``, places in ``words`` filled up with -1, and the state that each row ends in."""
+        many = len(words) + 1
+        number = np.zeros(many, dtype=np.int32)  # the last place stands for -1
+        number[np.argsort(-np.bincount(sequences[:, 1:].ravel() + 1, minlength=many)[1:], kind="stable")] = np.arange(1, many)
+        sequences = number[sequences].astype(np.int64)
+        ends = sequences[:, 0].copy()  # nodes; those of single words come first
+        parent, word, nodes = [], [], many
+        for column in sequences.T[1:]:
             on = np.flatnonzero(column)
             edges, inverse = np.unique(ends[on] * many + column[on], return_inverse=True)
             parent.append(edges // many)
             word.append(edges % many)
             ends[on] = nodes + inverse
             nodes += len(edges)
-        parent, word = np.concatenate(parent), np.concatenate(word)
-        # Children of one parent lie together, by rising word. Large families choose their places first.
-        heads = np.flatnonzero(np.diff(parent, prepend=-2))[1:]
-        sizes = np.diff(np.append(heads, nodes))
-        slot, base_of = np.zeros(nodes, dtype=np.int64), np.zeros(nodes, dtype=np.int64)
-        # The first places stay free, so that no base is below zero.
-        free = np.ones(2 * (nodes + many) + many, dtype=bool)
+        parent, word = (np.concatenate([np.zeros(0, dtype=np.int64), *of]) for of in (parent, word))
+        # The children of one parent lie together, by rising word. Large families choose their places first.
+        heads = np.flatnonzero(np.diff(parent, prepend=-1))
+        sizes = np.diff(np.append(heads, len(parent)))
+        place, base_of = np.zeros(len(parent), dtype=np.int64), np.zeros(nodes, dtype=np.int64)
+        free = np.ones(3 * many + 2 * len(parent), dtype=bool)
         free[:many] = False
-        top = low = many
+        top, random = many, np.random.default_rng(1)
         for k in np.argsort(-sizes, kind="stable"):
             if sizes[k] == 1:
                 break
             family = word[heads[k] : heads[k] + sizes[k]]
-            low += int(np.argmax(free[low:]))
-            tries = low + np.flatnonzero(free[low : low + 256])[:64]
-            fits = next((t for t in tries if free[min(t - family[0] + family[-1], len(free) - 1)] and t - family[0] + family[-1] < len(free) and free[t - family[0] + family].all()), None)
-            at = (top if fits is None else fits) - family[0] + family
-            if at[-1] >= len(free) - many:
-                free = np.concatenate([free, np.ones(len(free) + many, dtype=bool)])
-            free[at] = False
-            slot[heads[k] : heads[k] + sizes[k]] = at
-            base_of[parent[heads[k]]] = at[0] - family[0]
-            top = max(top, int(at[-1]) + 1)
+            bases = random.integers(many - family[0], top - family[0] + 1, 200)
+            if top + many >= len(free):
+                free = np.concatenate([free, np.ones(len(free), dtype=bool)])
+            for few in (family[:1], family[1:4], family[4:20], family[20:]):
+                bases = bases[free[bases[:, None] + few].all(axis=1)]
+            base = bases.min() if len(bases) else top - family[0]
+            free[base + family] = False
+            place[heads[k] : heads[k] + sizes[k]] = base + family
+            base_of[parent[heads[k]]] = base
+            top = max(top, int(base + family[-1]) + 1)
         single = heads[sizes == 1]
-        at = np.flatnonzero(np.concatenate([free, np.ones(len(single), dtype=bool)]))[: len(single)]
-        slot[single] = at
-        base_of[parent[single]] = at - word[single]
-        last = int(slot.max()) + 1
+        place[single] = np.flatnonzero(np.append(free, np.ones(len(single), dtype=bool)))[: len(single)]
+        base_of[parent[single]] = place[single] - word[single]
+        state = np.concatenate([np.arange(many), place])
+        last = int(state.max()) + 1
         base, owner = np.zeros(last + many, dtype=np.int32), np.full(last + many, -1, dtype=np.int32)
-        base[slot] = base_of
-        owner[slot[1:]] = slot[parent[1:]]
-        return cls(vocabulary, base, owner), slot[ends]
+        base[state] = base_of
+        owner[place] = state[parent]
+        return cls(words, number[:-1], base, owner), state[ends]
 
 
-_TRIE = "block long, lang string, phrase string, state long, vocabulary binary, base binary, owner binary"
+_TRIE = "block long, lang string, phrase string, state long, vocabulary binary, number binary, base binary, owner binary"
+_ARRAYS = {"vocabulary": np.uint64, "number": np.int32, "base": np.int32, "owner": np.int32}
 
 
 def _build(table: pa.Table) -> pa.Table:
-    """One block's phrases with their states, and a last row with the trie. The phrase "" is the language itself."""
+    """One block's phrases with their states, and a last row with the trie."""
     words = split_words(table.column("phrase"), _BETWEEN)
-    hashes, language = words.hashes(), mix(table.column("language").to_numpy().astype(np.uint64))
-    vocabulary = np.unique(np.concatenate([hashes, language]))
     sizes = np.diff(words.first)
-    sequences = np.zeros((table.num_rows, 1 + int(sizes.max())), dtype=np.int64)
-    sequences[:, 0] = np.searchsorted(vocabulary, language) + 1
-    sequences[words.text_of_word(), np.arange(len(hashes)) - np.repeat(words.first[:-1], sizes) + 1] = np.searchsorted(vocabulary, hashes) + 1
+    language = mix(table.column("language").to_numpy().astype(np.uint64))
+    vocabulary, numbers = np.unique(mix(words.hashes() + np.repeat(language, sizes)), return_inverse=True)
+    sequences = np.full((table.num_rows, int(sizes.max())), -1)
+    sequences[words.text_of_word(), np.arange(len(numbers)) - np.repeat(words.first[:-1], sizes)] = numbers
     trie, states = Trie.build(vocabulary, sequences)
-    block = table.column("block")[0].as_py()
-    arrays = {name: pa.array([None] * table.num_rows + [getattr(trie, name).tobytes()], pa.binary()) for name in ("vocabulary", "base", "owner")}
+    arrays = {name: pa.array([None] * table.num_rows + [getattr(trie, name).tobytes()], pa.binary()) for name in _ARRAYS}
     longer = lambda name: pa.array([*table.column(name).to_pylist(), None], pa.string())
-    return pa.table({"block": pa.array([block] * (table.num_rows + 1), pa.int64()), "lang": longer("lang"), "phrase": longer("phrase"),
-                     "state": pa.array(np.append(states, -1)), **arrays})
+    return pa.table({"block": pa.array([table.column("block")[0].as_py()] * (table.num_rows + 1), pa.int64()), "lang": longer("lang"),
+                     "phrase": longer("phrase"), "state": pa.array(np.append(states, -1)), **arrays})
+
+
+def _visits(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
+    """(state, count) of all states that the positions of the texts reach."""
+    shared = texts.sparkSession.sparkContext.broadcast(trie)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = shared.value
+        counts = np.zeros(len(trie.owner), dtype=np.int64)
+        for batch in batches:
+            for part in parts(batch, "text"):
+                pieces = Pieces.of(part)
+                word = trie.numbers(pieces.codes())
+                at = np.flatnonzero(word)
+                state = word[at]
+                for size in range(1, longest + 1):
+                    reached, often = np.unique(state, return_counts=True)
+                    counts[reached] += often
+                    on = pieces.left[at] > size
+                    at, state = at[on], state[on]
+                    state = trie.step(state, word[at + size])
+                    at, state = at[state > 0], state[state > 0]
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["state", "count"])
+
+    return texts.mapInArrow(count, "state long, count long").groupBy("state").agg(F.sum("count").alias("count"))
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame, longest: int, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
-    """(lang, phrase, count): exact frequencies of the given phrases; the phrase "" has the number of words of its language."""
+    """(lang, phrase, count): how often the given phrases occur, exactly."""
     blocks = phrases.count() // trie_phrases + 1
-    dealt = phrases.withColumn("block", F.pmod(F.xxhash64("lang", "phrase"), F.lit(blocks)))
-    every = phrases.select("lang").distinct().select("lang", F.lit("").alias("phrase"), F.lit(0).cast("long").alias("block"))
-    built = materialize(dealt.unionByName(every).withColumn("language", F.xxhash64("lang")).groupBy("block").applyInArrow(_build, _TRIE))
-    sums = None
+    dealt = phrases.withColumn("block", F.pmod(F.xxhash64("lang", "phrase"), F.lit(blocks))).withColumn("language", F.xxhash64("lang"))
+    built = materialize(dealt.groupBy("block").applyInArrow(_build, _TRIE))
+    named = built.where("phrase is not null").select("block", "state", "lang", "phrase")
+    sums = named.select("block", "state", F.lit(0).cast("long").alias("count")).where("false")
     for block in range(blocks):
         row = built.where((F.col("block") == block) & F.col("phrase").isNull()).first()
-        if row is None:
-            continue
-        trie = Trie(*(np.frombuffer(row[name], dtype=kind) for name, kind in (("vocabulary", np.uint64), ("base", np.int32), ("owner", np.int32))))
-        shared = texts.sparkSession.sparkContext.broadcast(trie)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            trie = shared.value
-            counts = np.zeros(len(trie.owner), dtype=np.int64)
-            for batch in batches:
-                for part in parts(batch, "text"):
-                    pieces = Pieces.of(part)
-                    word = trie.numbers(pieces.words.hashes())
-                    start = trie.step(np.zeros(part.num_rows, dtype=np.int64), trie.numbers(pieces.language))
-                    state = start[pieces.words.text_of_word()]
-                    at = np.flatnonzero(state)
-                    state = state[at]
-                    for size in range(longest + 1):
-                        if not len(at):
-                            break
-                        seen, often = np.unique(state, return_counts=True) if len(state) < len(counts) // 8 else (slice(None), np.bincount(state, minlength=len(counts)))
-                        counts[seen] += often
-                        on = pieces.left[at] > size
-                        at, state = at[on], state[on]
-                        state = trie.step(state, word[at + size])
-                        at, state = at[state > 0], state[state > 0]
-            some = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["state", "count"])
-
-        own = texts.mapInArrow(count, "state long, count long").groupBy("state").agg(F.sum("count").alias("count"))
-        own = materialize(own.withColumn("block", F.lit(block).cast("long")))
-        sums = own if sums is None else sums.unionByName(own)
-    named = built.where(F.col("phrase").isNotNull()).select("block", "state", "lang", "phrase")
-    if sums is None:
-        return named.select("lang", "phrase", F.lit(0).cast("long").alias("count"))
+        if row is not None:
+            trie = Trie(*(np.frombuffer(row[name], dtype=kind) for name, kind in _ARRAYS.items()))
+            sums = sums.unionByName(materialize(_visits(texts, trie, longest).withColumn("block", F.lit(block).cast("long"))))
     return named.join(sums, ["block", "state"]).select("lang", "phrase", "count")
 
 
-def score_phrases(counted: DataFrame, fewest: int, absorbed: int = ABSORBED) -> DataFrame:
+def count_words(texts: DataFrame) -> DataFrame:
+    """(lang, n): the number of words of each language."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, "text"):
+                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(np.diff(split_words(part.column("text"), _BETWEEN).first))], ["lang", "n"])
+
+    return texts.mapInArrow(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
+
+
+def score_phrases(counted: DataFrame, totals: DataFrame, fewest: int, absorbed: int = ABSORBED) -> DataFrame:
     """(lang, phrase, a, l, r, n, score) of the frequent phrases of several words that no longer one absorbs."""
     words = F.split("phrase", " ")
     part = lambda first, size: F.array_join(F.slice("words", first, size), " ")
@@ -304,7 +316,6 @@ def score_phrases(counted: DataFrame, fewest: int, absorbed: int = ABSORBED) ->
     cuts = (alone.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
             .select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"), part(F.col("k") + 1, size).alias("right")))
     of = lambda name, count: counted.select("lang", F.col("phrase").alias(name), F.col("count").alias(count))
-    totals = counted.where("phrase = ''").select("lang", F.col("count").alias("n"))
     score = F.expr("1000 * cast(a as decimal(38,0)) * n div (cast(l as decimal(38,0)) * r)")
     return (cuts.join(of("left", "l"), ["lang", "left"]).join(of("right", "r"), ["lang", "right"]).join(totals, "lang")
             .groupBy("lang", "phrase").agg(F.min(F.struct(score.alias("score"), "k", "a", "l", "r", "n")).alias("cut"))
@@ -328,7 +339,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     slices = 1 << max(3, (size // (4 * HELD)).bit_length())
     frequent = frequent_runs(texts, fewest, longest, slices)
     counted = materialize(count_phrases(texts, materialize(candidate_phrases(texts, frequent, longest)), longest, trie_phrases))
-    return score_phrases(counted, fewest, absorbed)
+    return score_phrases(counted, count_words(texts), fewest, absorbed)
 
 
 def phrases_query(spark: SparkSession, data_dir: str) -> DataFrame:
