@@ -35,26 +35,59 @@ MOST_OWNERS = 3
 _SPANS = "array<struct<start:int,place:int,kind:string,stop:int,value:string>>"
 
 
+#: Lists are built up in blocks of so many items, as every step of an aggregate copies its list.
+BLOCK = 256
+
+
+def bound(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once for each row, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def in_blocks(values: Column, body) -> Column:
+    """``body`` of each block of consecutive items of a list that is not empty."""
+    return bound(values, lambda v: F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / BLOCK).cast("int")), lambda k: body(F.slice(v, k * BLOCK + 1, BLOCK))))
+
+
+def running(values: Column, join) -> Column:
+    """For each item of a list of integers, all up to it joined, for example their sum or greatest."""
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.slice(items, 2, F.size(items)), F.slice(items, 1, 1), lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        before = scan(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return F.flatten(F.transform(F.arrays_zip(blocks.alias("own"), F.concat(F.array(F.lit(None).cast("int")), before).alias("before")),
+                                     lambda b: F.transform(F.coalesce(b["own"], F.array().cast("array<int>")), lambda x: F.when(b["before"].isNull(), x).otherwise(join(b["before"], x)))))
+
+    return bound(in_blocks(values, scan), joined)
+
+
 def _spans(text: Column, place: int) -> Column:
     """All matches of one kind in a text, as (start, place, kind, stop, value) in code points."""
     kind, pattern, group, least = KINDS[place]
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
+    length = lambda c: F.coalesce(F.length(c), F.lit(0))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
 
-    def step(done: Column, piece: Column) -> Column:
-        begin = done["at"] + F.length(piece["gap"])
-        stop = begin + F.coalesce(F.length(piece["whole"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), stop.alias("stop"), piece["value"].alias("value"))
-        keep = F.length(piece["value"]) >= least
-        if kind == "bare":
-            keep &= piece["value"].rlike(MIXED)
-        found = F.when(keep, F.concat(done["found"], F.array(span).cast(_SPANS))).otherwise(done["found"])
-        return F.struct(stop.alias("at"), found.alias("found"))
+    def placed(pieces: Column) -> Column:
+        stops = running(F.transform(pieces, lambda p: F.length(p["gap"]) + length(p["whole"])), lambda a, b: a + b)
+        return F.transform(F.arrays_zip(pieces.alias("piece"), stops.alias("stop")), lambda p: F.struct(
+            (p["stop"] - length(p["piece"]["whole"])).alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"),
+            p["stop"].alias("stop"), p["piece"]["value"].alias("value")))
 
-    none = F.array().cast(_SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step)["found"]).otherwise(none)
+    keep = lambda s: (F.length(s["value"]) >= least) & (s["value"].rlike(MIXED) if kind == "bare" else F.lit(True))
+    return F.when(text.rlike(pattern), F.filter(bound(pieces, placed), keep).cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+
+
+def _with_alone(spans: Column) -> Column:
+    """The spans with a flag ``alone``: no span of another kind than "bare" shares a character with it."""
+    known = lambda s, value, other: F.when(s["kind"] != "bare", value).otherwise(F.lit(other))
+    reach = running(F.transform(spans, lambda s: known(s, s["stop"], 0)), F.greatest)
+    ahead = F.reverse(running(F.reverse(F.transform(spans, lambda s: known(s, s["start"], 2**31 - 1))), F.least))
+    each = F.transform(F.arrays_zip(spans.alias("span"), reach.alias("reach"), ahead.alias("ahead")), lambda z: z["span"].withField(
+        "alone", (z["reach"] <= z["span"]["start"]) & (z["ahead"] >= z["span"]["stop"])))
+    return F.when(F.size(spans) > 0, each).otherwise(F.array())
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id",
@@ -62,7 +95,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """(id, repo, owner, spans) of every document; ``spans`` lists its candidates by start, then kind."""
     found = F.flatten(F.array(*[_spans(F.col(text_col), place) for place in range(len(KINDS))]))
     return (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(repo_col).cast("string"), F.lit("")).alias("repo"),
-                        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"), F.array_sort(found).alias("spans")))
+                        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"), bound(F.array_sort(found), _with_alone).alias("spans")))
 
 
 def value_owners(candidates: DataFrame) -> DataFrame:
@@ -92,29 +125,36 @@ def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def judge_candidates(candidates: DataFrame, most_owners: int = MOST_OWNERS) -> DataFrame:
     """(id, spans) as ``scan_credentials`` returns them, from stored candidates."""
     span = F.col("span")
-    overlaps = F.exists("spans", lambda s: (s["kind"] != "bare") & (s["start"] < span["stop"]) & (span["start"] < s["stop"]))
-    each = (candidates.select("id", "spans", F.explode("spans").alias("span"))
-            .where((span["kind"] != "bare") | ~overlaps)
+    each = (candidates.select("id", F.explode("spans").alias("span"))
+            .where((span["kind"] != "bare") | span["alone"])
             .select("id", "span", F.sha2(span["value"], 256).alias("value_hash")))
     live = F.col("owners") <= most_owners
     return (each.join(value_owners(candidates), "value_hash")
             .where((span["kind"] != "bare") | live)
-            .select("id", F.struct("span.*", "repos", "owners", live.alias("live")).alias("span"))
+            .select("id", F.struct(*[span[c] for c in ("start", "place", "kind", "stop", "value")], "repos", "owners", live.alias("live")).alias("span"))
             .groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("spans")))
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with the value of every span replaced: [REDACTED] if it looks live, [EXAMPLE] if many owners have it."""
 
-    def step(done: Column, span: Column) -> Column:
-        begin = F.greatest(span["stop"] - F.length(span["value"]), done["at"])
-        mark = F.when(span["live"], "[REDACTED]").otherwise("[EXAMPLE]")
-        more = F.concat(done["out"], F.substring(text, done["at"] + 1, begin - done["at"]), mark)
-        return F.when(span["stop"] > done["at"], F.struct(span["stop"].alias("at"), more.alias("out"))).otherwise(done)
-
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                       lambda end: F.concat(end["out"], F.substring(text, end["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    def marked(reach: Column) -> Column:
+        """The spans that reach beyond all before them, with the end of those."""
+        before = lambda k: F.coalesce(F.get(reach, k - 1), F.lit(0))
+        each = F.transform(spans, lambda s, k: F.struct(before(k).alias("before"), F.greatest(s["stop"] - F.length(s["value"]), before(k)).alias("begin"),
+                                                        s["stop"].alias("stop"), F.when(s["live"], "[REDACTED]").otherwise("[EXAMPLE]").alias("mark")))
+        return F.filter(each, lambda m: m["stop"] > m["before"])
+
+    def pieces(block: Column) -> Column:
+        """The text up to the last span of a block, each value replaced. It is cut out first: finding a place takes longer the further back it lies."""
+        first, last = block[0]["before"], F.element_at(block, -1)["stop"]
+        return bound(F.substring(text, first + 1, last - first), lambda own: F.array_join(F.transform(
+            block, lambda m: F.concat(F.substring(own, m["before"] - first + 1, m["begin"] - m["before"]), m["mark"])), ""))
+
+    end = F.array_max(F.transform(spans, lambda s: s["stop"]))
+    clean = F.concat(F.array_join(in_blocks(bound(running(F.transform(spans, lambda s: s["stop"]), F.greatest), marked), pieces), ""),
+                     F.substring(text, end + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, clean).otherwise(text)
 
 
 def redact_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:

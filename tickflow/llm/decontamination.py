@@ -186,7 +186,7 @@ def _search(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
                                                 "from": at, "to": at + int(((inside & 0xC0) != 0x80).sum())})
                 kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "stop", "from", "to")]))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(words.first)), pa.array(spans, kind),
-                                                  pa.array([sorted(x) for x in names], pa.list_(pa.int64()))], ["id", "n_words", "spans", "items"])
+                                                  pa.array([sorted(x - {None}) for x in names], pa.list_(pa.int64()))], ["id", "n_words", "spans", "items"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(search, f"id {kind}, n_words long, spans {_SPANS}, items array<long>")
@@ -213,11 +213,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "do
     Returns one row per document: (id, n_words, spans, items). ``spans`` are
     joined and in order, as words start to stop and characters from to to;
     ``items`` are the ids of the items found. Null texts have no words; items
-    without words or with a null id are never found. Rows with null or equal ids
+    without words are never found, and those with a null id are not named. Rows with null or equal ids
     each have their own row. For a benchmark of several blocks the documents are
-    numbered, and stored for that unless they have a column ``_row`` with unique numbers.
+    numbered, and stored for that.
     """
-    asked = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
+    asked = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
     automata = list(_blocks(asked, window, block_words))
     text = F.col(text_col).alias("text")
     if len(automata) == 1:

@@ -59,7 +59,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in parts(batch, "text", 1):
+        for part in (batch.slice(k, 1) for k in range(batch.num_rows)):
             codes = np.concatenate(_codes(part.column("text"))[0])
             buckets, counts = np.unique(codes[codes > 0], return_counts=True)
             yield pa.RecordBatch.from_pydict({

@@ -52,7 +52,7 @@ _HEAD = r"^\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:(?:#|//|--|;|%)[^\n]*+\s*+)+
 
 def _plain(text: Column) -> Column:
     """Lower-case words between single blanks; full stops stay inside numbers."""
-    return F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![0-9]))+", " ")
+    return F.regexp_replace(F.regexp_replace(F.lower(text), r"\.(?![0-9])", " "), r"[^\p{L}\p{N}.]+", " ")
 
 
 def _identifier(name: Column) -> Column:

@@ -3,7 +3,7 @@
 The words of every source are counted, each source gets a target number of
 words, and target over size is the source's repetition rate. A document is
 taken floor(rate) times, plus once more with a probability equal to the
-fraction of the rate, decided by a hash of its id and a seed, so the mix comes
+fraction of the rate, decided by a hash of its id, its text and a seed, so the mix comes
 out the same on every run. The texts are read once, for the counts.
 """
 
@@ -60,19 +60,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns one row per input row: (id, size, source_size, target, copies). A
     null source is a source of its own. Texts that are null or without words have size 0 and no
     effect on the counts; a source that has only such texts gets target 0 and no
-    copies. Rows with equal ids are taken alike. A column ``_row`` is kept, other columns are ignored.
+    copies. Rows with equal ids and texts are taken alike. Other columns are ignored.
 
     A few long documents can take a small source far off its target, so each
     source draws with ``SEEDS`` seeds and keeps the draw that comes closest.
     """
     key = [c for c in docs.columns if c == ROW]
-    sized = materialize(docs.select(*key, F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
+    sized = materialize(docs.select(*key, F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                                    F.xxhash64(text_col).alias("mark")))
     targets = (source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats)
                .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
 
     def copies(number: Column) -> Column:
         # 53 bits of the hash as a number from 0 up to, but not including, 1.
-        draw = F.shiftrightunsigned(F.xxhash64("id", number + seed), 11) / F.lit(float(1 << 53))
+        draw = F.shiftrightunsigned(F.xxhash64("id", "mark", number + seed), 11) / F.lit(float(1 << 53))
         return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
 
     def rated(sources: DataFrame) -> DataFrame:

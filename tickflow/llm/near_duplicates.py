@@ -87,23 +87,24 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, two hashes of the sequence of words, hashes of the bands) of each text with a word."""
+    """(id, two hashes of the sequence of words, hashes of the bands) of each text; the hashes are null without a word."""
     for batch in batches:
         for part in parts(batch, "text"):
             words = split_words(part.column("text"))
             some = np.flatnonzero(np.diff(words.first))
             text, hashes, counts = _shingles(words)
-            kept = signatures(text, hashes, 1 + np.log(counts), words.texts)[some].reshape(len(some), BANDS, -1)
+            kept = signatures(text, hashes, 1 + np.log(counts), words.texts)[some].reshape(len(some), BANDS, REGISTERS // BANDS)
             bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(some), 1))
             for k in range(kept.shape[2]):
                 bands = mix(bands + kept[:, :, k])
             place = np.arange(len(words.start)) - np.repeat(words.first[:-1], np.diff(words.first))
             each = words.hashes()
             whole = [np.add.reduceat(mix(each + mix(place.astype(np.uint64) + np.uint64(salt))), words.first[some]) if len(some) else each for salt in (1, 1 << 40)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(some)), *(pa.array(w.astype(np.int64)) for w in whole),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().astype(np.int64)))],
-                ["id", "text_a", "text_b", "bands"])
+            place = np.full(part.num_rows, -1)
+            place[some] = np.arange(len(some))
+            found = [*(pa.array(w.astype(np.int64)) for w in whole),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().astype(np.int64)))]
+            yield pa.RecordBatch.from_arrays([part.column("id"), *(c.take(pa.array(place, mask=place < 0)) for c in found)], ["id", "text_a", "text_b", "bands"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,9 +160,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words are equal. A null text and one without words are a class of their own; a null
     id gets a null class. Ids must be integers; rows with equal ids are judged one by one. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.col("id").isNotNull())
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = materialize(texts.mapInArrow(_sketch, "id long, text_a long, text_b long, bands array<long>"))
-    distinct = sketched.groupBy("text_a", "text_b").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
+    worded = sketched.where("id is not null and text_a is not null")
+    distinct = worded.groupBy("text_a", "text_b").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
     buckets = distinct.select("rep", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialize(buckets.join(shared, "bucket"))
@@ -189,8 +191,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = distinct.select("text_a", "text_b", "rep")
     classes = classes.withColumn("class_id", F.col("rep")) if links is None else (
         classes.join(links.select(F.col("a").alias("rep"), F.col("b").alias("to")), "rep", "left").withColumn("class_id", F.coalesce("to", "rep")))
-    known = sketched.select("id", "text_a", "text_b").join(classes, ["text_a", "text_b"]).select("id", "class_id")
-    plain = docs.select(F.col(id_col).cast("long").alias("id")).join(sketched.select("id"), "id", "left_anti").select("id", F.col("id").alias("class_id"))
+    known = worded.select("id", "text_a", "text_b").join(classes, ["text_a", "text_b"]).select("id", "class_id")
+    plain = sketched.where("id is null or text_a is null").select("id", F.col("id").alias("class_id"))
     return known.unionByName(plain).withColumnRenamed("id", id_col)
 
 

@@ -52,7 +52,7 @@ def _features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(label, buckets, shares of all features of the text) for the documents to learn from."""
     for batch in batches:
-        for part in parts(batch, "text", 1):
+        for part in (batch.slice(k, 1) for k in range(batch.num_rows)):
             codes = np.concatenate([codes for codes, _ in _features(part.column("text"))])
             buckets, counts = np.unique(codes[codes > 0], return_counts=True)
             yield pa.RecordBatch.from_pydict({

@@ -193,7 +193,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, buckets = size // chunk_bytes + 1, size // (4 * bucket_codes) + 1
     texts = (docs.withColumn("id", F.coalesce("given", F.lit(int(_LAST))))
-             .withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))).groupBy("chunk")
+             .withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))).groupBy("chunk")
 
     def anchors(table: pa.Table) -> pa.Table:
         sent = _Anchors(_Chunk(table), window, buckets)

@@ -9,7 +9,7 @@ from tickflow.session import scratch_dir
 from tickflow.sources.tables import table_path
 
 #: A column that tells rows apart whose ids are null or repeated.
-ROW = "_row"
+ROW = "_corpus_row_number"
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
