@@ -1,13 +1,15 @@
 """Streaming jobs: results independent of micro-batch boundaries and of a restart."""
 
+import datetime as dt
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag
-from tickflow.operators import bars
+from tickflow.operators import bars, gate
 from tickflow.plans.context import Tables
 from tickflow.session import checkpoint_root
 from tickflow.sources.store import Store
@@ -67,16 +69,34 @@ def tables(spark, sf0001):
     return Tables(spark, sf0001)
 
 
-def test_gate_stream_does_not_depend_on_batches(spark, tables):
-    results = []
+def _gated(ticks, thresholds):
+    """Outcome of each id by walking all ticks in arrival order in plain Python."""
+    base, inserted, seen, out = {}, set(), set(), {}
+    for r in sorted(ticks, key=lambda r: (r.created_at, r.id)):
+        if r.id in seen:
+            continue
+        seen.add(r.id)
+        L, t = base.get(r.symbol), thresholds.get(r.symbol) or Decimal("0.15")
+        verdict = (gate.NON_POSITIVE if r.price <= 0 else gate.ACCEPTED if L is None else gate.DROP if r.price < L[0] - L[0] * t
+                   else gate.SPIKE if r.price > L[0] + L[0] * t else gate.ACCEPTED)
+        key = (r.symbol, r.timestamp)
+        outcome = gate.REJECTED if verdict != gate.ACCEPTED else gate.SKIPPED if key in inserted else gate.INSERTED
+        if outcome == gate.INSERTED:
+            inserted.add(key)
+            if L is None or r.timestamp > L[1]:
+                base[r.symbol] = (r.price, r.timestamp)
+        out[r.id] = (r.symbol, r.timestamp, r.price, verdict, outcome, L and L[0])
+    return out
+
+
+def test_gate_stream_equals_a_walk_in_arrival_order(spark, tables):
+    expected = _gated(tables.price_ticks.collect(), {r.symbol: r.threshold for r in tables.symbol_dim.collect()})
     for n_files, restart in [(1, False), (5, True)]:
-        store = Store(spark, f"{checkpoint_root(spark)}/gate-{uuid.uuid4().hex[:8]}")
+        out = f"{checkpoint_root(spark)}/gate-{uuid.uuid4().hex[:8]}"
         _run(spark, tables.price_ticks, ["created_at", "id"], n_files,
-             lambda landing, ckpt: sgate.start_stream_gate(spark, landing, store, ckpt, tables.symbol_dim),
-             restart)
-        results.append(bag(sgate.stream_gate_result(store).collect()))
-    assert results[0] == results[1]
-    assert sum(results[0].values()) == tables.price_ticks.select("id").distinct().count()
+             lambda landing, ckpt: sgate.start_stream_gate(spark, landing, out, ckpt, tables.symbol_dim), restart)
+        rows = spark.read.schema(sgate.OUTCOMES).parquet(out).collect()
+        assert {r.id: tuple(r)[1:] for r in rows} == expected and len(rows) == len(expected)
 
 
 def test_ingest_stream_does_not_depend_on_batches(spark, tables, sf0001):
@@ -109,6 +129,24 @@ def test_dedup_stream_is_exact_with_unbounded_delay(spark, tables):
         bag(first.select("symbol", "timestamp", "id", "price").collect())
 
 
+def test_dedup_stream_misses_only_late_first_arrivals(spark, tables):
+    out = f"{checkpoint_root(spark)}/dedup-out-{uuid.uuid4().hex[:8]}"
+    _run(spark, tables.price_ticks, ["created_at", "id"], 6,
+         lambda landing, ckpt: sdedup.start_stream_dedup(spark, landing, out, ckpt, delay="2 hours"))
+    got = {(r.symbol, r.timestamp): (r.id, r.price) for r in spark.read.schema(sdedup.OUT).parquet(out).collect()}
+    first, late, newest = {}, set(), None
+    for r in sorted(tables.price_ticks.collect(), key=lambda r: (r.created_at, r.id)):
+        key = (r.symbol, r.timestamp)
+        if key not in first:
+            first[key] = (r.id, r.price)
+            if newest is not None and r.timestamp < newest - dt.timedelta(hours=2):
+                late.add(key)
+        newest = r.timestamp if newest is None else max(newest, r.timestamp)
+    assert got.keys() >= first.keys() - late and got.keys() <= first.keys()
+    assert all(got[key] == first[key] for key in got.keys() - late)
+    assert spark.read.parquet(out).count() == len(got) < len(first)
+
+
 def test_daily_bars_stream_ends_at_batch_bars(spark, tables, sf0001):
     store = Store(spark, f"{checkpoint_root(spark)}/bars-{uuid.uuid4().hex[:8]}")
     store.seed("daily_bars", read_table(spark, sf0001, "daily_bars"))

@@ -1,24 +1,24 @@
 """Streaming de-duplication of (symbol, timestamp) keys with state bounded by a watermark.
 
-State is kept per pair: the key times seen that are not yet older than
-the watermark (greatest event time seen minus ``delay``). Within a
-micro-batch a pair's rows are taken in arrival order (created_at, id), so
-the earliest arrival of a key is the one kept. Rows older than the
-watermark are dropped: such a first arrival may be missing, but a later
-arrival of a key already emitted can never appear.
+Every key has a state of its own, so the ticks of a busy pair spread over all
+tasks. Of the rows that arrive for a new key in one micro-batch, the earliest by
+(created_at, id) is kept; later ones find the state and are dropped. A
+timer clears the state once the watermark (greatest event time seen minus ``delay``)
+has passed the key. Rows older than the watermark are dropped: such a first arrival may
+be missing, but a second row of a key can never appear.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tickflow.schemas import PRICE, TICKS
-from tickflow.streaming.common import file_stream
+from tickflow.streaming.common import file_stream, start_file_sink
 
 OUT = StructType([
     StructField("symbol", StringType()),
@@ -26,38 +26,40 @@ OUT = StructType([
     StructField("id", LongType()),
     StructField("price", PRICE),
 ])
-STATE = StructType([StructField("seen_us", ArrayType(LongType()))])
-
-
-def _dedup_pair(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    wm_us = int(state.getCurrentWatermarkMs()) * 1000
-    seen = set(state.get[0]) if state.exists else set()
-    rows = rows.sort_values(["created_at", "id"], kind="mergesort")
-    ts_us = rows["timestamp"].astype("int64") // 1000
-    keep = []
-    for i, t in enumerate(ts_us.tolist()):
-        if t < wm_us or t in seen:
-            continue
-        seen.add(t)
-        keep.append(i)
-    state.update(([t for t in seen if t >= wm_us],))
-    out = rows.iloc[keep]
-    yield out[["symbol", "timestamp", "id", "price"]]
+
+
+class FirstArrival(StatefulProcessor):
+    """Lets the first row of a key pass and remembers the key until its timer."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getValueState("seen", "id long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = pd.concat(list(rows)).sort_values(["created_at", "id"]).head(1)
+        time = int(first["timestamp"].iloc[0].value // 1_000_000)
+        if time < timerValues.getCurrentWatermarkInMs() or self.seen.exists():
+            return
+        self.seen.update((int(first["id"].iloc[0]),))
+        self.handle.registerTimer(time + 1)
+        yield first[["symbol", "timestamp", "id", "price"]]
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.seen.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
 
 
 def dedup_stream(ticks: DataFrame, delay: str = "1 hour") -> DataFrame:
     """First arrivals of each (symbol, timestamp) key of a tick stream."""
-    return (ticks.withWatermark("timestamp", delay)
-            .groupBy("symbol")
-            .applyInPandasWithState(_dedup_pair, OUT, STATE, "append", GroupStateTimeout.NoTimeout))
+    # Where Spark drops late rows itself, it counts those exactly at the watermark as late; a millisecond more keeps them.
+    return (ticks.withWatermark("timestamp", f"{delay} 1 millisecond")
+            .groupBy("symbol", "timestamp").transformWithStateInPandas(FirstArrival(), OUT, "append", "eventTime"))
 
 
 def start_stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        delay: str = "1 hour", available_now: bool = True, files_per_batch: int = 1):
     """Start the de-duplicating stream from tick files in ``landing_dir`` into Parquet at ``out_dir``."""
-    stream = dedup_stream(file_stream(spark, landing_dir, TICKS, files_per_batch), delay)
-    writer = (stream.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_file_sink(dedup_stream(file_stream(spark, landing_dir, TICKS, files_per_batch), delay), out_dir, checkpoint_dir, available_now)

@@ -3,26 +3,28 @@
 Arrival order is (created_at, id). Each arrival is judged alone; an exact
 repeated row counts once, at its first arrival; an accepted tick whose key
 was inserted by an earlier arrival is skipped; an inserted tick becomes the
-baseline only if it is newer than the baseline's tick. The baseline per
-pair (price and time, never expiring) is kept in an epoch-tagged table of
-the store, one row per pair and epoch that moved it; the outcomes are the
-stream's sink. Results do not depend on how arrivals split into
-micro-batches.
+baseline only if it is newer than the baseline's tick.
+
+All of that is keyed state in Spark's state store: per pair the baseline, which
+never expires, and by hour of tick time the ids seen and the keys inserted. A micro-batch
+reads the state of the pairs and hours it has ticks for and nothing else, so
+it costs the same after a year as on the first day. Results do not depend on how arrivals
+split into micro-batches, nor on stops and restarts from the checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from tickflow.functions import order_key
-from tickflow.operators import gate, keyed
-from tickflow.schemas import PRICE, TICKS
-from tickflow.sources.store import Store
-from tickflow.streaming.common import (
-    EPOCH, BatchCache, append_epoch, file_stream, read_before, with_epoch_schema,
-)
+from tickflow.operators import gate
+from tickflow.schemas import PRICE, PRICE_SQL, TICKS
+from tickflow.streaming.common import file_stream, start_file_sink
 
 OUTCOMES = StructType([
     StructField("id", TICKS["id"].dataType),
@@ -34,83 +36,50 @@ OUTCOMES = StructType([
     StructField("baseline_price", PRICE),
 ])
 
-BASELINES = StructType([
-    StructField("symbol", StringType()),
-    StructField("price", PRICE),
-    StructField("timestamp", TimestampType()),
-])
-
-
-def current_baselines(store: Store, epoch: int, name: str = "gate_baselines") -> DataFrame:
-    """Latest baseline per pair as of the start of ``epoch`` (the newest epoch that moved it)."""
-    rows = store.read(name, with_epoch_schema(BASELINES)).where(F.col(EPOCH) < epoch)
-    return rows.groupBy("symbol").agg(F.max_by("price", EPOCH).alias("base_price"),
-                                      F.max_by("timestamp", EPOCH).alias("base_ts"))
-
-
-def moved_baselines(before: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Pairs whose baseline an inserted tick moved: newest inserted tick, if later than the old baseline."""
-    k = order_key("timestamp", id_col="_seq", id_desc=True)
-    newest = inserted.groupBy("symbol").agg(F.max_by("price", k).alias("price"),
-                                            F.max("timestamp").alias("timestamp"))
-    j = newest.join(before, "symbol", "left")
-    return (j.where(F.col("base_ts").isNull() | (F.col("timestamp") > F.col("base_ts")))
-            .select("symbol", "price", "timestamp"))
-
-
-def _key_time_range(batch: DataFrame):
-    return batch.agg(F.min("timestamp"), F.max("timestamp")).first()
-
-
-def gate_micro_batch(store: Store, batch: DataFrame, epoch: int, symbol_dim: DataFrame) -> None:
-    with BatchCache() as cache:
-        _gate_micro_batch(cache, store, batch, epoch, symbol_dim)
-
-
-def _gate_micro_batch(cache: BatchCache, store: Store, batch: DataFrame, epoch: int, symbol_dim: DataFrame) -> None:
-    lo, hi = _key_time_range(batch)
-    if lo is None:
-        return
-    # Earlier outcomes can only matter for keys inside this batch's key-time range.
-    seen = read_before(store, "gate_outcomes", epoch, OUTCOMES).where(
-        F.col("timestamp").between(F.lit(lo), F.lit(hi)))
-    first = keyed.first_in_batch(batch, [F.col("created_at"), F.col("id")], keys=("id",))
-    arrivals = (first.where(F.col("_first")).drop("_first")
-                .join(seen.select("id"), "id", "left_anti"))
-    inserted_before = seen.where(F.col("outcome") == gate.INSERTED)
-    flagged = keyed.flag_stored(arrivals, inserted_before)
-    before = current_baselines(store, epoch)
-    prepared = gate.with_threshold(flagged, symbol_dim).join(before, "symbol", "left")
-    judged = gate.fold_gate(
-        prepared, ts_col="timestamp", order=("created_at", "id"), poll_col="id", seq_cols=("id",),
-        keep=("created_at",), stored_col="_stored", base_price_col="base_price", base_ts_col="base_ts",
-        move_only_if_newer=True, chunk_rows=None)
-    outcomes = cache.keep(judged.select(*OUTCOMES.fieldNames(), "created_at"))
-    append_epoch(store, "gate_outcomes", outcomes.select(*OUTCOMES.fieldNames()), epoch)
-    ins = (outcomes.where(F.col("outcome") == gate.INSERTED)
-           .withColumn("_seq", F.unix_micros("created_at")))
-    append_epoch(store, "gate_baselines", moved_baselines(before, ins), epoch)
-
-
-def seed_baselines(store: Store) -> None:
-    """An empty baseline table, so a stream starting from nothing has one to read."""
-    if not store.exists("gate_baselines"):
-        spark = store.spark
-        store.replace("gate_baselines",
-                      spark.createDataFrame([], with_epoch_schema(BASELINES)))
-
-
-def start_stream_gate(spark: SparkSession, landing_dir: str, store: Store, checkpoint_dir: str,
+_HOUR = 3_600_000_000
+_JUDGED = "id long, symbol string, ts long, price_units long, verdict string, outcome string, baseline_units long"
+
+
+class PairGate(StatefulProcessor):
+    """The gate of one pair. Prices are whole units of 1e-8, times are microseconds."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.baseline = handle.getValueState("baseline", "price_units long, ts long")
+        self.hours = handle.getMapState("hours", "hour long", "ids array<long>, inserted array<long>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat(list(rows)).sort_values(["created", "id"], kind="stable").drop_duplicates("id")
+        hours = {int(h): self.hours.getValue((int(h),)) if self.hours.containsKey((int(h),)) else ([], []) for h in (arrived["ts"] // _HOUR).unique()}
+        ids, inserted = ({v for found in hours.values() for v in found[k]} for k in (0, 1))
+        arrived = arrived[~arrived["id"].isin(ids)].reset_index(drop=True)
+        if not len(arrived):
+            return
+        before = self.baseline.get() if self.baseline.exists() else (None, None)
+        judged, after = gate.judge_arrivals(arrived.assign(stored=arrived["ts"].isin(inserted)), tuple(before))
+        if after[0] is not None:
+            self.baseline.update(after)
+        for hour, own in judged.groupby(judged["ts"] // _HOUR):
+            new = own.loc[own["outcome"] == gate.INSERTED, "ts"]
+            self.hours.updateValue((int(hour),), ([*hours[hour][0], *own["id"].tolist()], [*hours[hour][1], *new.tolist()]))
+        yield judged.assign(symbol=key[0])[["id", "symbol", "ts", "price_units", "verdict", "outcome", "baseline_units"]]
+
+    def close(self) -> None:
+        pass
+
+
+def gate_stream(ticks: DataFrame, symbol_dim: DataFrame) -> DataFrame:
+    """Verdict, outcome and baseline of every tick of a stream, one row for each id."""
+    units = F.lit(10 ** 8).cast("decimal(9,0)")
+    price = lambda c: (F.col(c).cast("decimal(20,0)") / units).cast(PRICE_SQL)
+    arrivals = gate.with_threshold(ticks, symbol_dim).select(
+        "symbol", "id", (F.col("price") * units).cast("long").alias("price_units"), (F.col("threshold") * 10_000).cast("long").alias("t_units"),
+        F.unix_micros("timestamp").alias("ts"), F.unix_micros("created_at").alias("created"))
+    judged = arrivals.groupBy("symbol").transformWithStateInPandas(PairGate(), _JUDGED, "append", "none")
+    return judged.select("id", "symbol", F.timestamp_micros("ts").alias("timestamp"), price("price_units").alias("price"), "verdict", "outcome",
+                         price("baseline_units").alias("baseline_price"))
+
+
+def start_stream_gate(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       symbol_dim: DataFrame, available_now: bool = True, files_per_batch: int = 1):
-    """Start the gate over tick files landing in ``landing_dir``; returns the StreamingQuery."""
-    seed_baselines(store)
-    stream = file_stream(spark, landing_dir, TICKS, files_per_batch)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, epoch: gate_micro_batch(store, df, int(epoch), symbol_dim)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def stream_gate_result(store: Store) -> DataFrame:
-    return store.read("gate_outcomes", OUTCOMES)
-
+    """Start the gate over tick files landing in ``landing_dir``, with outcomes as Parquet in ``out_dir``; returns the StreamingQuery."""
+    return start_file_sink(gate_stream(file_stream(spark, landing_dir, TICKS, files_per_batch), symbol_dim), out_dir, checkpoint_dir, available_now)
