@@ -75,20 +75,21 @@ def assign_ids(batch: DataFrame, stored: DataFrame, *order, name: str = "id") ->
             .drop("_max", "_pos"))
 
 
-def merge_bars(stored: DataFrame, batch: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+def merge_bars(stored: DataFrame, batch: DataFrame, now: Column, every: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge recomputed daily bars into the stored bars by (symbol, date).
 
     Returns (merged table, one row per batch bar with action and id). A
     matched bar takes the batch measures and ``now`` as updated_at and keeps
     its id and created_at; a new key gets a fresh id above every stored id;
-    stored bars without a batch row are kept as they are.
+    stored bars without a batch row are kept as they are. If ``stored`` is only
+    the part of the table that the batch touches, ``every`` is the whole of it.
     """
     keys = ["symbol", "date"]
     b = materialize(batch).select(*keys, *[F.col(m).alias(f"_b_{m}") for m in BAR_MEASURES]).withColumn("_in_batch", F.lit(True))
     joined = stored.join(b, keys, "full_outer")
     matched = F.col("_in_batch") & F.col("id").isNotNull()
     new = F.col("_in_batch") & F.col("id").isNull()
-    top = stored.agg(max_id(stored).alias("_max"))
+    top = (stored if every is None else every).agg(max_id(stored).alias("_max"))
     fresh = with_position(joined.where(new).select(*keys), F.col("symbol"), F.col("date"), name="_pos")
     fresh = fresh.crossJoin(F.broadcast(top)).select(*keys, (F.col("_max") + F.col("_pos")).alias("_new_id"))
     j = joined.join(fresh, keys, "left")

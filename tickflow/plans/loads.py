@@ -13,11 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions import order_key
 from tickflow.operators import bars, conform, keyed
-from tickflow.operators.latest import latest_per_symbol
 from tickflow.plans.context import Tables, resolve_as_of
-from tickflow.plans.stores import append_rows, materialize, open_store
+from tickflow.plans.stores import append_rows, materialize, open_store, stored_ticks, tick_baselines
 from tickflow.schemas import PRIMARY_SOURCE, SECONDARY_SOURCE
 from tickflow.sources import landed
 from tickflow.sources.store import Store
@@ -39,7 +37,7 @@ def load_new_ticks(store: Store, batch: DataFrame, order, source: str = PRIMARY_
 
     ``order`` is the arrival order deciding which row of a repeated key wins.
     """
-    stored, batch = store.read(table), materialize(batch)
+    stored, batch = stored_ticks(store, table), materialize(batch)
     outcomes = materialize(keyed.insert_if_absent(batch, keyed.within_times(stored, batch), order))
     new = keyed.assign_ids(outcomes.where(F.col("outcome") == "inserted"), stored, *order)
     append_rows(store, table, new.select("id", "symbol", "price", "timestamp",
@@ -64,29 +62,11 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_baselines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load a batch, then fold its inserted ticks into the small per-pair baseline table.
-
-    The baseline table is created once from the stored ticks; later loads
-    read and update only it. An older inserted tick never replaces a newer
-    baseline; at equal timestamps the stored baseline wins, then the
-    smallest position.
-    """
+    """Load a batch and return the small table of baselines, brought up to date from that batch alone."""
     t = Tables(spark, data_dir)
     store = open_store(spark, data_dir, store_dir, seed=("price_ticks",))
-    if not store.exists("baselines"):
-        store.replace("baselines", latest_per_symbol(store.read("price_ticks")))
-    before = store.read("baselines")
-    order = [F.col("timestamp"), F.col("poll_id"), F.col("position")]
-    outcomes = load_new_ticks(store, _tracked_list_batch(t), order)
-    inserted = outcomes.where(F.col("outcome") == "inserted")
-    cand = (before.select("symbol", "price", "timestamp", F.lit(0).alias("_rank"), F.lit(0).alias("position"))
-            .unionByName(inserted.select("symbol", "price", "timestamp", F.lit(1).alias("_rank"), "position")))
-    # Greatest timestamp; on ties the stored baseline (rank 0), then the smallest position.
-    key = order_key("timestamp", rank=1 - F.col("_rank"), rank_span=2, id_col="position", id_desc=True)
-    after = cand.groupBy("symbol").agg(F.max_by("price", key).alias("price"),
-                                       F.max("timestamp").alias("timestamp"))
-    store.replace("baselines", after)
-    return store.read("baselines", after.schema)
+    load_new_ticks(store, _tracked_list_batch(t), [F.col("timestamp"), F.col("poll_id"), F.col("position")])
+    return tick_baselines(store)
 
 
 def append_strict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -207,10 +187,17 @@ def partition_tick_store(spark: SparkSession, data_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- daily bars
 
 def upsert_bars(store: Store, batch_bars: DataFrame) -> DataFrame:
-    """Merge ``batch_bars`` into the stored daily bars; returns one row per batch bar with action and id."""
-    stored = store.read("daily_bars")
-    merged, actions = keyed.merge_bars(stored, batch_bars, F.current_timestamp())
-    store.replace("daily_bars", merged)
+    """Merge ``batch_bars`` into the stored daily bars; returns one row per batch bar with action and id.
+
+    The bars are kept by date: only the dates of the batch are read and written.
+    """
+    batch = materialize(batch_bars)
+    dates = [r.date for r in batch.select("date").distinct().collect()]  # at most one row for each day of the calendar
+    every = store.read("daily_bars")
+    stored = every.where(F.col("date").isin(dates)) if store.parts("daily_bars") is None else store.read_parts("daily_bars", dates)
+    merged, actions = keyed.merge_bars(stored, batch, F.current_timestamp(), every)
+    if dates:
+        store.replace_parts("daily_bars", merged, "date", dates)
     return actions
 
 

@@ -11,6 +11,9 @@ two plain-Parquet moves:
   always take the newest committed generation, which appears as a whole by one
   rename. Older generations stay on disk untouched: reads of them remain valid,
   and the batches committed to them still count as committed.
+* **replace by part**: a table that is laid out by a column, such as bars by
+  date, gets a new generation that holds only the changed parts and a list of
+  where all others lie. One rename makes all changes visible at once.
 * **attach**: a table can start from existing Parquet data read in place;
   the first generation records its path, and appends land beside it.
 
@@ -25,6 +28,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.schemas import TABLES
 from tickflow.session import configure
@@ -80,19 +84,29 @@ class Store:
     def _base_file(self, name: str, gen: int) -> str:
         return f"{self._gen_dir(name, gen)}/_base_path"
 
-    def _base_path(self, name: str, gen: int) -> str | None:
-        """The external Parquet data a generation starts from, if it was attached rather than written."""
-        fs, p = self._fs(self._base_file(name, gen))
+    def _read_lines(self, path: str) -> list[str] | None:
+        fs, p = self._fs(path)
         if not fs.exists(p):
             return None
         stream = fs.open(p)
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
+            return str(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")).splitlines()
         finally:
             stream.close()
 
+    def _write_lines(self, path: str, lines: list[str]) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray("\n".join(lines).encode("utf-8")))
+        finally:
+            out.close()
+
+    def _base_path(self, name: str, gen: int) -> str | None:
+        """The external Parquet data a generation starts from, if it was attached rather than written."""
+        lines = self._read_lines(self._base_file(name, gen))
+        return lines[0] if lines else None
+
     def read(self, name: str, schema=None) -> DataFrame:
         """The current contents of a table (empty with its schema if it was never written)."""
         schema = schema or TABLES.get(name)
@@ -101,6 +115,9 @@ class Store:
             if schema is None:
                 raise ValueError(f"table {name} has no data and no known schema")
             return self.spark.createDataFrame([], schema)
+        parts = self.parts(name)
+        if parts is not None:
+            return self.read_parts(name, list(parts), schema)
         reader = self.spark.read.option("recursiveFileLookup", "true")
         if schema is not None:
             reader = reader.schema(schema)
@@ -142,6 +159,11 @@ class Store:
         found = self._list_dirs(self._gen_dir(name, max(self.generation(name), 1)))
         return sorted(d.removeprefix("batch-") for d in found if d.startswith("batch-"))
 
+    def all_batches(self, name: str) -> set[str]:
+        """Ids of all batches ever committed, those of replaced generations included."""
+        folders = (d for gen in range(1, self.generation(name) + 1) for d in self._list_dirs(self._gen_dir(name, gen)))
+        return {d.removeprefix("batch-") for d in folders if d.startswith("batch-")}
+
     def read_batch(self, name: str, batch_id: str) -> DataFrame:
         """The rows of one committed batch, as they were written."""
         return self.spark.read.parquet(self._batch_dir(name, batch_id))
@@ -156,6 +178,45 @@ class Store:
         self._write_then_move(df, self._gen_dir(name, gen), "/batch-base", partition_by, sort_within)
         return gen
 
+    def parts(self, name: str) -> dict[str, str] | None:
+        """The folder of each part of a table that is laid out by a column; None for other tables."""
+        lines = self._read_lines(f"{self._gen_dir(name, self.generation(name))}/_parts")
+        return None if lines is None else dict(line.split("\t", 1) for line in lines)
+
+    def read_parts(self, name: str, values: list, schema=None) -> DataFrame:
+        """The rows of some parts. Only their folders are listed and read."""
+        parts, schema = self.parts(name), schema or TABLES.get(name)
+        folders = [parts[str(v)] for v in values if str(v) in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def replace_parts(self, name: str, df: DataFrame, column: str, values: list) -> int:
+        """Make ``df`` the new contents of the parts ``values`` of ``column``; returns the new generation number.
+
+        Other parts are neither read nor written. A table that is not laid out
+        by ``column`` yet is written as a whole this once. ``df`` must have no rows of other parts and
+        no null in ``column``.
+        """
+        kept = self.parts(name)
+        if kept is None:
+            if self.exists(name):
+                df = df.unionByName(self.read(name).where(~F.col(column).isin(list(values))).select(df.columns))
+            kept = {}
+        final = self._gen_dir(name, self.generation(name) + 1)
+        staging = f"{self.table_dir('_staging')}/{uuid.uuid4().hex}"
+        df.withColumn("_part", F.col(column).cast("string")).repartition("_part").write.partitionBy("_part").parquet(staging)
+        changed = {d.removeprefix("_part="): f"{final}/{d}" for d in self._list_dirs(staging) if d.startswith("_part=")}
+        kept = {value: folder for value, folder in kept.items() if value not in {str(v) for v in values}}
+        self._write_lines(f"{staging}/_parts", [f"{value}\t{folder}" for value, folder in sorted((kept | changed).items())])
+        self._rename(staging, final)
+        return self.generation(name)
+
+    def increments(self, name: str) -> dict[str, DataFrame]:
+        """What the current generation consists of: the data it started from, if attached, and each batch, by a name that stays."""
+        gen = self.generation(name)
+        base = self._base_path(name, gen)
+        found = {} if base is None else {f"g{gen}-attached": self.spark.read.parquet(base)}
+        return found | {f"g{gen}-{b}": self.spark.read.parquet(f"{self._gen_dir(name, gen)}/batch-{b}") for b in (self.batches(name) if gen else [])}
+
     def seed(self, name: str, df: DataFrame) -> None:
         """Import an existing table as the first generation by copying it (no-op if the table exists)."""
         if not self.exists(name):
@@ -173,9 +234,5 @@ class Store:
         staging = f"{self.table_dir('_staging')}/{uuid.uuid4().hex}"
         fs, st = self._fs(staging)
         fs.mkdirs(st)
-        out = fs.create(self._Path(f"{staging}/_base_path"), False)
-        try:
-            out.write(bytearray(path.encode("utf-8")))
-        finally:
-            out.close()
+        self._write_lines(f"{staging}/_base_path", [path])
         self._rename(staging, gen_dir)

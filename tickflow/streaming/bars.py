@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import bars, keyed
+from tickflow.operators import bars
+from tickflow.plans.loads import upsert_bars
 from tickflow.schemas import PRIMARY_SOURCE, SECONDARY_SOURCE, TICKS
 from tickflow.session import materialize
 from tickflow.sources.store import Store
-from tickflow.streaming.common import EPOCH, append_epoch, file_stream, with_epoch_schema
+from tickflow.streaming.common import EPOCH, append_epoch, epoch_numbers, file_stream, with_epoch_schema
 
 ARRIVED = "arrived_ticks"
 
@@ -34,9 +35,7 @@ def bars_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
                .where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
     recomputed = (bars.daily_bars_from_ticks(arrived)
                   .join(F.broadcast(touched), ["symbol", "date"], "left_semi"))
-    stored = store.read("daily_bars")
-    merged, _ = keyed.merge_bars(stored, recomputed, F.current_timestamp())
-    store.replace("daily_bars", materialize(merged))
+    upsert_bars(store, recomputed)
 
 
 def _tagged(stream: DataFrame, default_source: str) -> DataFrame:
@@ -48,7 +47,8 @@ def start_stream_daily_bars(spark: SparkSession, primary_dir: str, secondary_dir
     """Start the bar-maintaining stream over landing folders of primary and secondary ticks."""
     primary = _tagged(file_stream(spark, primary_dir, TICKS, files_per_batch), PRIMARY_SOURCE)
     secondary = _tagged(file_stream(spark, secondary_dir, TICKS, files_per_batch), SECONDARY_SOURCE)
+    number = epoch_numbers(store, ARRIVED, checkpoint_dir)
     writer = (primary.unionByName(secondary).writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, e: bars_micro_batch(store, df, int(e))))
+              .foreachBatch(lambda df, e: bars_micro_batch(store, df, number(int(e)))))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
