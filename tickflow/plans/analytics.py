@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import audit, bars, gaps, latest, spread
+from tickflow.operators import audit, bars, gaps, latest, returns, spread
 from tickflow.plans.context import Tables, resolve_as_of
 from tickflow.sources import tables as src
 
@@ -18,6 +18,21 @@ def daily_ohlc(spark: SparkSession, data_dir: str, from_date: dt.date | None = N
     return bars.daily_ohlc(t.price_ticks, t.secondary_ticks, from_date, to_date, zone)
 
 
+def audit_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily bars against the stored ticks: missing, orphaned, stale and matching ones."""
+    return bars.audit_bars(Tables(spark, data_dir).daily_bars, daily_ohlc(spark, data_dir))
+
+
+def pair_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volatility and deepest fall of every pair over its whole history."""
+    return returns.pair_risk_report(daily_ohlc(spark, data_dir))
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily returns between every two tracked pairs."""
+    return returns.return_correlations(daily_ohlc(spark, data_dir), Tables(spark, data_dir).symbol_dim)
+
+
 def daily_ohlc_previous_day(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Bars of the day before as_of's UTC date, the scheduled job's default."""
     t = Tables(spark, data_dir)
