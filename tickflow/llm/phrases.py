@@ -40,6 +40,8 @@ MAP_BITS = 27
 TRIE_PHRASES = 1_500_000
 #: Texts of about this size are searched for new candidates at a time.
 NAMED_BYTES = 2 << 20
+#: About as many names of candidates are held by a task.
+HELD_PHRASES = 500_000
 #: Hashes that a task holds before it sends their counts.
 HELD = 1 << 22
 
@@ -139,12 +141,31 @@ def frequent_runs(texts: DataFrame, fewest: int, longest: int, slices: int) -> n
     return found
 
 
-def candidate_phrases(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
-    """(lang, phrase) of every run of at least two words that may be frequent, and of all single words in them."""
+def _packed(phrases: list[bytes], codes: np.ndarray, languages: list[str], slices: int) -> pa.RecordBatch:
+    """The phrases as one text for each slice and language, a line each."""
+    held: dict[tuple[int, str], list[bytes]] = {}
+    for phrase, part, language in zip(phrases, (codes % np.uint64(slices)).tolist(), languages):
+        held.setdefault((part, language), []).append(phrase)
+    return pa.RecordBatch.from_arrays([pa.array([k for k, _ in held], pa.int64()), pa.array([lang for _, lang in held], pa.string()),
+                                       pa.array([b"\n".join(own) for own in held.values()], pa.binary())], ["slice", "lang", "phrases"])
+
+
+def _distinct(table: pa.Table) -> pa.Table:
+    phrases = sorted({phrase for own in table.column("phrases").to_pylist() for phrase in own.split(b"\n")})
+    return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.binary()).cast(pa.string())})
+
+
+def candidate_phrases(texts: DataFrame, frequent: np.ndarray, longest: int, slices: int) -> DataFrame:
+    """(lang, phrase) of every run of at least two words that may be frequent, and of all single words in them.
+
+    Each task names a candidate once. As frequent phrases are known to most tasks, they
+    travel packed, and one task for each slice and language tells them apart.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.uint64)
+        phrases, found, languages = [], [], []
         for batch in batches:
             for part in parts(batch, "text", NAMED_BYTES):
                 pieces = Pieces.of(part)
@@ -154,12 +175,18 @@ def candidate_phrases(texts: DataFrame, frequent: np.ndarray, longest: int) -> D
                 at, codes = np.concatenate(at), np.concatenate(codes)
                 codes, index = np.unique(codes[size > 1], return_index=True)
                 new = np.append(seen, 0)[np.searchsorted(seen, codes)] != codes
-                at, size = at[size > 1][index[new]], size[size > 1][index[new]]
-                seen = np.sort(np.concatenate([seen, codes[new]]))
-                phrases = [b" ".join([raw[s:e] for s, e in zip(words.start[k : k + n].tolist(), words.end[k : k + n].tolist())]).decode() for k, n in zip(at.tolist(), size.tolist())]
-                yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(words.text_of_word()[at])), pa.array(phrases, pa.string())], ["lang", "phrase"])
-
-    phrases = materialize(texts.mapInArrow(name, "lang string, phrase string").distinct())
+                at, size, codes = at[size > 1][index[new]], size[size > 1][index[new]], codes[new]
+                seen = np.sort(np.concatenate([seen, codes]))
+                phrases += [b" ".join([raw[s:e] for s, e in zip(words.start[k : k + n].tolist(), words.end[k : k + n].tolist())]) for k, n in zip(at.tolist(), size.tolist())]
+                found.append(codes)
+                languages += part.column("lang").take(pa.array(words.text_of_word()[at])).to_pylist()
+                if len(phrases) > HELD_PHRASES:
+                    yield _packed(phrases, np.concatenate(found), languages, slices)
+                    phrases, found, languages = [], [], []
+        if phrases:
+            yield _packed(phrases, np.concatenate(found), languages, slices)
+
+    phrases = materialize(texts.mapInArrow(name, "slice long, lang string, phrases binary").groupBy("slice", "lang").applyInArrow(_distinct, "lang string, phrase string"))
     return phrases.unionByName(phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
 
 
@@ -338,7 +365,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     slices = 1 << max(3, (size // (4 * HELD)).bit_length())
     frequent = frequent_runs(texts, fewest, longest, slices)
-    counted = materialize(count_phrases(texts, materialize(candidate_phrases(texts, frequent, longest)), longest, trie_phrases))
+    counted = materialize(count_phrases(texts, materialize(candidate_phrases(texts, frequent, longest, slices)), longest, trie_phrases))
     return score_phrases(counted, count_words(texts), fewest, absorbed)
 
 
