@@ -42,6 +42,8 @@ TRIE_PHRASES = 1_500_000
 NAMED_BYTES = 2 << 20
 #: About as many names of candidates are held by a task.
 HELD_PHRASES = 500_000
+#: The counts of so many states are added up together.
+SHARD_STATES = 1 << 16
 #: Hashes that a task holds before it sends their counts.
 HELD = 1 << 22
 
@@ -279,6 +281,16 @@ def _build(table: pa.Table) -> pa.Table:
                      "phrase": longer("phrase"), "state": pa.array(np.append(states, -1)), **arrays})
 
 
+def _summed(table: pa.Table) -> pa.Table:
+    """The counts of all tasks for one range of states, added up."""
+    states, counts = (np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=np.int64) for name in ("states", "counts"))
+    low = states.min()
+    total = np.zeros(int(states.max() - low) + 1, dtype=np.int64)
+    np.add.at(total, states - low, counts)
+    some = np.flatnonzero(total)
+    return pa.table({"state": some + low, "count": total[some]})
+
+
 def _visits(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
     """(state, count) of all states that the positions of the texts reach."""
     shared = texts.sparkSession.sparkContext.broadcast(trie)
@@ -300,9 +312,11 @@ def _visits(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
                     state = trie.step(state, word[at + size])
                     at, state = at[state > 0], state[state > 0]
         some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["state", "count"])
+        shards, at = np.unique(some // SHARD_STATES, return_index=True)
+        packed = lambda values: pa.array([own.tobytes() for own in np.split(values, at[1:])][: len(shards)], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(shards), packed(some), packed(counts[some])], ["shard", "states", "counts"])
 
-    return texts.mapInArrow(count, "state long, count long").groupBy("state").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(count, "shard long, states binary, counts binary").groupBy("shard").applyInArrow(_summed, "state long, count long")
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame, longest: int, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
