@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import bag
 from tests.test_streams import _land, _release, _scratch
 from tickflow.operators.latest import latest_per_symbol
-from tickflow.plans import archive, ingest, loads
+from tickflow.plans import archive, loads
 from tickflow.plans.stores import open_store, tick_baselines
 from tickflow.session import scratch_dir
 from tickflow.sources.store import Store
