@@ -1,13 +1,18 @@
 """Quality rules with a perplexity band for each language.
 
-A modified Kneser-Ney model of character 4-grams is estimated over all texts of
-the corpus. Characters fall into 32 classes, so there are at most 32**4
-different 4-grams, whatever the size of the corpus: tasks count them in place,
-Spark adds the counts up, and the model is a few sorted arrays that every task
-can hold. One model for all languages reads texts that switch between
-languages as well as others.
-
-Documents that pass the plain rules are rejected if their perplexity lies
+A modified Kneser-Ney model of character 5-grams is estimated over all texts of
+the corpus. Spark counts the grams and works out their probabilities with
+aggregations and joins, so the model grows with the corpus: it is stored in
+slices, each a sorted array of grams with their logarithms, and neither the
+driver nor any task ever holds all of it. Tasks put texts into blocks, each block
+asks every slice once for the grams that it contains, and the answers meet the
+block again in a group of their own.
+
+Texts are dealt into two halves by their contents, and each is scored with what
+the other half taught. Otherwise gibberish would vouch for itself: grams that
+occur nowhere else would be fully expected where they occur.
+
+Documents that pass the plain rules are rejected if their perplexity a word lies
 outside the band of their language: too low is repetitive or generated from a
 template, too high is not running text. The band is set around the median of
 the language by a multiple of its quartiles' distance.
@@ -19,114 +24,143 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.tables import read_documents
 from tickflow.llm.words import mix, parts, split_words, text_buffers, windows
 from tickflow.session import configure, materialize
 
-ORDER = 4
-CLASS_BITS = 5
+ORDER = 5
+#: A character counts by the last 12 bits of its code point, which tell all alphabets up to U+0FFF apart.
+CHAR_BITS = 12
+#: What comes before a text: line ends.
+BEFORE = 10
+#: A task passes its counts on when it holds this many different grams.
+HELD = 1 << 22
+BLOCK_BYTES = 8 << 20
 SYMBOLS = "#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED = 50
 #: A band reaches this many distances between the quartiles below the first and above the third.
-BAND = 4.0
+BAND = 5.0
 #: Steps of the natural logarithm of perplexity in which quartiles are counted.
 STEP = 0.001
 
-
-def _classes() -> np.ndarray:
-    """The class of every byte that begins a character: a letter whatever its case, or a kind of other character."""
-    of = np.full(256, 31, dtype=np.uint32)  # other ASCII characters
-    of[0x80:] = 26  # characters beyond ASCII
-    for k in range(26):
-        of[[ord("a") + k, ord("A") + k]] = k
-    of[[0x20, *range(0x09, 0x0E)]] = 27
-    of[[ord(c) for c in "0123456789"]] = 28
-    of[[ord(c) for c in ".,;:'\"()-"]] = 29
-    of[[ord(c) for c in "!?"]] = 30
-    return of
-
-
-_CLASS = _classes()
 _LINES = np.zeros(256, dtype=bool)
 _LINES[0x0A] = True
 
 
-def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-gram that ends at each character as a number, and each text's first character. A text starts after blanks."""
+def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The gram that ends at each character of the texts, and the position of each text's first character."""
     data, offsets = text_buffers(column)
-    starts = np.zeros(len(data) + 1, dtype=np.int64)
-    is_start = (data & 0xC0) != 0x80
-    np.cumsum(is_start, out=starts[1:])
-    first = starts[offsets]
-    classes = _CLASS[data[is_start]]
-    codes = classes.copy()
+    is_start = np.ones(len(data) + 1, dtype=bool)
+    np.not_equal(data & 0xC0, 0x80, out=is_start[:-1])
+    first = np.concatenate([[0], np.cumsum(is_start[:-1])])[offsets]
+    last = np.flatnonzero(is_start[1:])
+    chars = data[last].astype(np.int64)
+    wide = np.flatnonzero(chars >= 0x80)
+    chars[wide] = (data[np.maximum(last[wide] - 1, 0)].astype(np.int64) & 0x3F) << 6 | chars[wide] & 0x3F
+    place = np.arange(len(chars)) - np.repeat(first[:-1], np.diff(first))
+    grams = chars.copy()
     for back in range(1, ORDER):
-        codes[back:] |= classes[: len(classes) - back] << np.uint32(CLASS_BITS * back)
-        for gap in range(back):  # characters of the text before do not count
-            at = first[:-1] + gap
-            at = at[at < np.minimum(first[1:], len(codes))]
-            keep = np.uint32((1 << (CLASS_BITS * back)) - 1)
-            codes[at] = codes[at] & keep | np.uint32(27 << (CLASS_BITS * back))
-    return codes, first
+        earlier = np.full(len(chars), BEFORE, dtype=np.int64)
+        earlier[back:] = chars[: max(len(chars) - back, 0)]
+        earlier[place < back] = BEFORE
+        grams |= earlier << (CHAR_BITS * back)
+    return grams, first
+
+
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in held]), len(keys)).astype(np.int64)
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, count) over all texts of a task."""
-    counts = np.zeros(1 << (CLASS_BITS * ORDER), dtype=np.int64)
+    """(gram, half, count) over the texts of a task."""
+    def sent(keys, counts):
+        return pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array((keys & 1).astype(np.int32)), pa.array(counts)], ["gram", "half", "count"])
+
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         for part in parts(batch, "text"):
-            np.add(counts, np.bincount(_codes(part.column("text"))[0], minlength=len(counts)), out=counts)
-    some = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], ["gram", "count"])
-
-
-class KneserNey:
-    """Interpolated modified Kneser-Ney estimates, for each order as sorted arrays of grams and of their contexts."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        if not len(grams):
-            return
-        levels = [(grams, counts)]
-        for order in range(ORDER - 1, 0, -1):  # lower orders count the different characters before a gram
-            levels.append(np.unique(levels[-1][0] & ((1 << (CLASS_BITS * order)) - 1), return_counts=True))
-        for grams, counts in reversed(levels):
-            often = np.bincount(np.minimum(counts, 5), minlength=5)[1:5] + 0.5
-            base = often[0] / (often[0] + 2 * often[1])
-            discounts = np.clip([0, *(k + 1 - (k + 2) * base * often[k + 1] / often[k] for k in range(3))], 0.05, [1, 0.95, 1.9, 2.85])
-            taken = discounts[np.minimum(counts, 3)]
-            contexts, of = np.unique(grams >> CLASS_BITS, return_inverse=True)
-            total = np.bincount(of, counts)
-            left = np.bincount(of, taken) / total
-            chance = (counts - taken) / total[of] + left[of] * self.probability(grams & ((1 << (CLASS_BITS * len(self.levels))) - 1))
-            self.levels.append((grams, chance, contexts, left))
-
-    def probability(self, grams: np.ndarray) -> np.ndarray:
-        """Probability of the last character of each gram after the others; grams have as many characters as there are levels."""
-        factor = np.ones(len(grams))
-        out = np.full(len(grams), 1.0 / (1 << CLASS_BITS))
-        open_ = np.ones(len(grams), dtype=bool)
-        for order in range(len(self.levels), 0, -1):
-            keys, chances, contexts, left = self.levels[order - 1]
-            own = grams & ((1 << (CLASS_BITS * order)) - 1)
-            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            hit = open_ & (keys[at] == own)
-            out[hit] = chances[at[hit]]
-            open_ &= ~hit
-            at = np.minimum(np.searchsorted(contexts, own >> CLASS_BITS), len(contexts) - 1)
-            factor[open_ & (contexts[at] == own >> CLASS_BITS)] *= left[at[open_ & (contexts[at] == own >> CLASS_BITS)]]
-        return factor * out
-
-
-def train_model(texts: DataFrame) -> KneserNey:
-    """The model of all texts in column ``text``."""
-    counts = (texts.select("text").mapInArrow(_gram_counts, "gram int, count long")
-              .groupBy("gram").agg(F.sum("count").alias("count")).toArrow().sort_by("gram"))
-    return KneserNey(*(counts.column(c).to_numpy().astype(np.int64) for c in ("gram", "count")))
+            grams, first = _grams(part.column("text"))
+            half = np.repeat(part.column("half").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(first))
+            held.append(np.unique(grams << 1 | half, return_counts=True))
+            if sum(len(k) for k, _ in held) > HELD:
+                held = [_summed(held)]
+                if len(held[0][0]) > HELD // 2:
+                    yield sent(*held.pop())
+    if held:
+        yield sent(*_summed(held))
+
+
+def _end(gram: Column, order: int) -> Column:
+    """The last ``order`` characters of a gram."""
+    return gram.bitwiseAND(F.lit((1 << (CHAR_BITS * order)) - 1))
+
+
+def _discounts(counts: DataFrame) -> list[list[float]]:
+    """For each half, what is taken off grams seen 0, 1, 2, and 3 or more times."""
+    row = counts.agg(*[F.count_if(F.col(f"n{half}") == k) for half in (0, 1) for k in (1, 2, 3, 4)]).first()
+    out = []
+    for seen in (row[:4], row[4:]):
+        often = [n + 0.5 for n in seen]
+        base = often[0] / (often[0] + 2 * often[1])
+        out.append([0.0, *(min(max(k - (k + 1) * base * often[k] / often[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))])
+    return out
+
+
+def train_model(texts: DataFrame) -> tuple[DataFrame, int]:
+    """(gram, p0, p1) of every 5-gram in column ``text``, and the number of characters.
+
+    ``p0`` and ``p1`` are the probabilities of its last character after the others as the texts with
+    ``half`` 0 and 1 teach them, interpolated over all orders. Grams that only the other half has are there too.
+    """
+    counts = materialize(texts.select("text", "half").mapInArrow(_gram_counts, "gram long, half int, count long").groupBy("gram").agg(
+        *[F.sum(F.when(F.col("half") == half, F.col("count")).otherwise(0)).alias(f"n{half}") for half in (0, 1)]))
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):  # lower orders count the different characters before a gram
+        levels.append(materialize(levels[-1].groupBy(_end(F.col("gram"), order).alias("gram")).agg(
+            *[F.count_if(F.col(f"n{half}") > 0).alias(f"n{half}") for half in (0, 1)])))
+    model = None
+    for order, level in enumerate(reversed(levels), 1):
+        if model is None:
+            level = level.withColumns({f"p{half}": F.lit(1.0 / (1 << CHAR_BITS)) for half in (0, 1)})
+        else:
+            level = level.withColumn("end", _end(F.col("gram"), order - 1)).join(model.withColumnRenamed("gram", "end"), "end")
+        context = Window.partitionBy(F.shiftright("gram", CHAR_BITS))  # at most 2 ** CHAR_BITS grams each
+        chances = {}
+        for half, taken in enumerate(_discounts(level)):
+            n, lower = F.col(f"n{half}"), F.col(f"p{half}")
+            off = F.element_at(F.array(*map(F.lit, taken)), F.least(n, F.lit(3)).cast("int") + 1)
+            total = F.sum(n).over(context)
+            chances[f"p{half}"] = F.when(total > 0, (n - off + F.sum(off).over(context) * lower) / total).otherwise(lower)
+        model = level.select("gram", *[p.alias(name) for name, p in chances.items()])
+    return materialize(model), counts.agg(F.coalesce(F.sum(F.col("n0") + F.col("n1")), F.lit(0))).first()[0]
+
+
+def _pack(table: pa.Table) -> pa.Table:
+    """One slice of the model: sorted grams and the logarithms of their probabilities."""
+    grams = table.column("gram").to_numpy()
+    order = np.argsort(grams)
+    logs = [np.log(table.column(p).to_numpy()[order]).astype(np.float32).tobytes() for p in ("p0", "p1")]
+    return pa.table({"slice": table.column("slice")[:1], "grams": [grams[order].tobytes()], "logs0": [logs[0]], "logs1": [logs[1]]})
+
+
+def store_model(model: DataFrame, slices: int) -> DataFrame:
+    """The model as one row of sorted arrays for each slice."""
+    return materialize(model.withColumn("slice", F.col("gram") % slices).groupBy("slice").applyInArrow(
+        _pack, "slice long, grams binary, logs0 binary, logs1 binary"))
+
+
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """The logarithms of the grams that blocks ask one slice for."""
+    known, *logs = (np.frombuffer(model.column(c)[0].as_buffer(), dtype=t) for c, t in (("grams", np.int64), ("logs0", np.float32), ("logs1", np.float32)))
+    at = [np.searchsorted(known, np.frombuffer(g.as_buffer(), dtype=np.int64)) for g in asked.column("grams")]
+    return pa.table({"block": asked.column("block"), "texts": pa.nulls(len(at), pa.binary()), "grams": asked.column("grams"),
+                     **{f"logs{half}": pa.array([logs[half][a].tobytes() for a in at], pa.binary()) for half in (0, 1)}})
 
 
 def _rules(column: pa.Array) -> dict[str, np.ndarray]:
@@ -163,30 +197,64 @@ def _rules(column: pa.Array) -> dict[str, np.ndarray]:
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def score_perplexity(docs: DataFrame, model: KneserNey, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(id, lang, the counts of the plain rules, log_perplexity) of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def score_perplexity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(id, lang, the counts of the plain rules, log_perplexity) of every document.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.full(1 << (CLASS_BITS * ORDER), np.nan)
+    ``log_perplexity`` is the negative logarithm of a text's probability, divided by its number of words.
+    """
+    texts = _texts(docs, id_col, text_col, lang_col)
+    model, chars = train_model(texts)
+    slices = 2 * max(4, chars >> 27, model.count() >> 22) + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block of texts, packed, and the grams that it needs from each slice."""
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in parts(batch, "text"):
-                codes, first = _codes(part.column("text"))
-                new = np.unique(codes[np.isnan(logs[codes])]).astype(np.int64)
-                logs[new] = np.log(shared.value.probability(new))  # each gram is looked up once in a task
-                sums = np.concatenate([[0.0], np.cumsum(logs[codes])])[first]
-                counts = _rules(part.column("text"))
+            for part in parts(batch, "text", BLOCK_BYTES):
+                block += 1
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(part)
+                found = [np.unique(_grams(p.column("text"))[0]) for p in parts(part, "text")]
+                grams = np.unique(np.concatenate(found))
+                grams = grams[np.argsort(grams % slices, kind="stable")]
+                wanted, at = np.unique(grams % slices, return_index=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("lang"), *(pa.array(counts[c].astype(np.int64)) for c in _COUNTS), pa.array(-np.diff(sums) / np.maximum(np.diff(first), 1))],
-                    ["id", "lang", *_COUNTS, "log_perplexity"])
-
+                    [pa.array([block] * (len(wanted) + 1)), pa.array([None, *wanted.tolist()], pa.int64()),
+                     pa.array([sink.getvalue().to_pybytes(), *[None] * len(wanted)], pa.binary()),
+                     pa.array([None, *(g.tobytes() for g in np.split(grams, at[1:]) if len(g))], pa.binary())],
+                    ["block", "slice", "texts", "grams"])
+
+    def score(table: pa.Table) -> pa.Table:
+        held = table.column("texts").drop_null()[0].as_buffer()
+        answers = table.filter(table.column("texts").is_null())
+        known, *logs = (np.concatenate([np.zeros(0, t), *(np.frombuffer(v.as_buffer(), dtype=t) for v in answers.column(c))])
+                        for c, t in (("grams", np.int64), ("logs0", np.float32), ("logs1", np.float32)))
+        order = np.argsort(known)
+        known, logs = known[order], np.stack(logs)[:, order].astype(np.float64)
+        out = []
+        for part in parts(pa.ipc.open_stream(held).read_all().combine_chunks().to_batches()[0], "text"):
+            grams, first = _grams(part.column("text"))
+            other = 1 - np.repeat(part.column("half").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(first))
+            sums = np.concatenate([[0.0], np.cumsum(logs[other, np.searchsorted(known, grams)])])[first]
+            counts = _rules(part.column("text"))
+            out.append(pa.RecordBatch.from_arrays(
+                [part.column("id"), part.column("lang"), *(pa.array(counts[c].astype(np.int64)) for c in _COUNTS),
+                 pa.array(-np.diff(sums) / np.maximum(counts["n_words"], 1))], ["id", "lang", *_COUNTS, "log_perplexity"]))
+        return pa.Table.from_batches(out)
+
+    asked = materialize(texts.mapInArrow(ask, "block long, slice long, texts binary, grams binary"))
+    logs = "block long, texts binary, grams binary, logs0 binary, logs1 binary"
+    answers = (asked.where("slice is not null").groupBy("slice").cogroup(store_model(model, slices).groupBy("slice")).applyInArrow(_answer, logs))
+    packed = asked.where("slice is null").select("block", "texts", "grams", *[F.lit(None).cast("binary").alias(f"logs{half}") for half in (0, 1)])
     kind = docs.schema[id_col].dataType.simpleString()
-    return _texts(docs, id_col, text_col, lang_col).mapInArrow(
+    return packed.unionByName(answers).groupBy("block").applyInArrow(
         score, f"id {kind}, lang string, {', '.join(f'{c} long' for c in _COUNTS)}, log_perplexity double").withColumnRenamed("id", id_col)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"))
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
+                       F.pmod(F.xxhash64(text_col), F.lit(2)).cast("int").alias("half"))
 
 
 def perplexity_bands(scored: DataFrame, band: float = BAND) -> DataFrame:
@@ -206,14 +274,13 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns (id, lang, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, log_perplexity, base_failed, kept). ``base_failed``: under
     50 words, or more than half of them in three-word sequences that repeat in the
-    text. Others are kept if their perplexity is within the band of their
+    text. Others are kept if their perplexity a word is within the band of their
     language, both ends included. A null text counts as empty and fails; a
     null language is one of its own. Repeated rows are judged alike. Other
     columns are ignored.
     """
-    model = train_model(_texts(docs, id_col, text_col, lang_col))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    scored = materialize(score_perplexity(docs, model, id_col, text_col, lang_col).withColumn("base_failed", failed))
+    scored = materialize(score_perplexity(docs, id_col, text_col, lang_col).withColumn("base_failed", failed))
     bands = perplexity_bands(scored.where("not base_failed"), band)
     return (scored.join(bands, "lang", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(F.col("lowest"), F.col("highest")), F.lit(False)))
