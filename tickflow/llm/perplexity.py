@@ -39,7 +39,7 @@ CHAR_BITS = 12
 BEFORE = 10
 #: A task passes its counts on when it holds this many different grams.
 HELD = 1 << 22
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 SYMBOLS = "#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED = 50
@@ -155,11 +155,29 @@ def store_model(model: DataFrame, slices: int) -> DataFrame:
         _pack, "slice long, grams binary, logs0 binary, logs1 binary"))
 
 
+def _pressed(grams: np.ndarray) -> bytes:
+    """Sorted grams as compressed differences, after their number."""
+    steps = np.diff(grams, prepend=0).view(np.uint8).reshape(-1, 8)
+    return len(grams).to_bytes(8, "little") + pa.compress(steps.T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpressed(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    steps = np.frombuffer(pa.decompress(data[8:], 8 * size, codec="zstd"), dtype=np.uint8).reshape(8, size)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.int64).ravel())
+
+
+def _wanted(texts: pa.RecordBatch, slices: int) -> np.ndarray:
+    """All grams of a block of texts, by slice of the model and then by value."""
+    grams = np.unique(np.concatenate([np.unique(_grams(p.column("text"))[0]) for p in parts(texts, "text")]))
+    return grams[np.argsort(grams % slices, kind="stable")]
+
+
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """The logarithms of the grams that blocks ask one slice for."""
     known, *logs = (np.frombuffer(model.column(c)[0].as_buffer(), dtype=t) for c, t in (("grams", np.int64), ("logs0", np.float32), ("logs1", np.float32)))
-    at = [np.searchsorted(known, np.frombuffer(g.as_buffer(), dtype=np.int64)) for g in asked.column("grams")]
-    return pa.table({"block": asked.column("block"), "texts": pa.nulls(len(at), pa.binary()), "grams": asked.column("grams"),
+    at = [np.searchsorted(known, _unpressed(g.as_py())) for g in asked.column("grams")]
+    return pa.table({"block": asked.column("block"), "slice": asked.column("slice"), "texts": pa.nulls(len(at), pa.binary()),
                      **{f"logs{half}": pa.array([logs[half][a].tobytes() for a in at], pa.binary()) for half in (0, 1)}})
 
 
@@ -213,27 +231,27 @@ def score_perplexity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             for part in parts(batch, "text", BLOCK_BYTES):
                 block += 1
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
                     out.write_batch(part)
-                found = [np.unique(_grams(p.column("text"))[0]) for p in parts(part, "text")]
-                grams = np.unique(np.concatenate(found))
-                grams = grams[np.argsort(grams % slices, kind="stable")]
+                grams = _wanted(part, slices)
                 wanted, at = np.unique(grams % slices, return_index=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * (len(wanted) + 1)), pa.array([None, *wanted.tolist()], pa.int64()),
                      pa.array([sink.getvalue().to_pybytes(), *[None] * len(wanted)], pa.binary()),
-                     pa.array([None, *(g.tobytes() for g in np.split(grams, at[1:]) if len(g))], pa.binary())],
+                     pa.array([None, *(_pressed(g) for g in np.split(grams, at[1:]) if len(g))], pa.binary())],
                     ["block", "slice", "texts", "grams"])
 
     def score(table: pa.Table) -> pa.Table:
         held = table.column("texts").drop_null()[0].as_buffer()
-        answers = table.filter(table.column("texts").is_null())
-        known, *logs = (np.concatenate([np.zeros(0, t), *(np.frombuffer(v.as_buffer(), dtype=t) for v in answers.column(c))])
-                        for c, t in (("grams", np.int64), ("logs0", np.float32), ("logs1", np.float32)))
+        texts = pa.ipc.open_stream(held).read_next_batch()
+        answers = table.filter(table.column("texts").is_null()).sort_by("slice")
+        logs = [np.concatenate([np.zeros(0, np.float32), *(np.frombuffer(v.as_buffer(), dtype=np.float32) for v in answers.column(c))])
+                for c in ("logs0", "logs1")]
+        known = _wanted(texts, slices)
         order = np.argsort(known)
         known, logs = known[order], np.stack(logs)[:, order].astype(np.float64)
         out = []
-        for part in parts(pa.ipc.open_stream(held).read_all().combine_chunks().to_batches()[0], "text"):
+        for part in parts(texts, "text"):
             grams, first = _grams(part.column("text"))
             other = 1 - np.repeat(part.column("half").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(first))
             sums = np.concatenate([[0.0], np.cumsum(logs[other, np.searchsorted(known, grams)])])[first]
@@ -244,9 +262,9 @@ def score_perplexity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return pa.Table.from_batches(out)
 
     asked = materialize(texts.mapInArrow(ask, "block long, slice long, texts binary, grams binary"))
-    logs = "block long, texts binary, grams binary, logs0 binary, logs1 binary"
+    logs = "block long, slice long, texts binary, logs0 binary, logs1 binary"
     answers = (asked.where("slice is not null").groupBy("slice").cogroup(store_model(model, slices).groupBy("slice")).applyInArrow(_answer, logs))
-    packed = asked.where("slice is null").select("block", "texts", "grams", *[F.lit(None).cast("binary").alias(f"logs{half}") for half in (0, 1)])
+    packed = asked.where("slice is null").select("block", "slice", "texts", *[F.lit(None).cast("binary").alias(f"logs{half}") for half in (0, 1)])
     kind = docs.schema[id_col].dataType.simpleString()
     return packed.unionByName(answers).groupBy("block").applyInArrow(
         score, f"id {kind}, lang string, {', '.join(f'{c} long' for c in _COUNTS)}, log_perplexity double").withColumnRenamed("id", id_col)
