@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import audit, bars, gaps, latest, returns, spread
+from tickflow.operators import audit, bars, board, gaps, latest, returns, spread
 from tickflow.plans.context import Tables, resolve_as_of
 from tickflow.sources import tables as src
 
@@ -131,3 +131,15 @@ def duplicate_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 600) -> DataFrame:
     """Outages of the primary feed per pair: gaps of at least ``min_gap_seconds`` between stored ticks."""
     return gaps.feed_gaps(Tables(spark, data_dir).price_ticks, min_gap_seconds)
+
+
+def price_board(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Last price, day's change and range, cross-source difference and rejects of every tracked pair."""
+    t = Tables(spark, data_dir)
+    return board.price_board(t.symbol_dim, t.price_ticks, t.secondary_ticks, t.quality_rejects, resolve_as_of(t, as_of))
+
+
+def hourly_price_series(spark: SparkSession, data_dir: str, max_age: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """An even hourly series of every tracked pair, bridged by the secondary feed during outages."""
+    t = Tables(spark, data_dir)
+    return board.hourly_price_series(t.symbol_dim, t.price_ticks, t.secondary_ticks, max_age)
