@@ -12,6 +12,7 @@ from tickflow.operators import gate, keyed, tuning
 from tickflow.operators.latest import latest_per_symbol
 from tickflow.plans.context import Tables
 from tickflow.plans.stores import materialize, open_store
+from tickflow.schemas import PRIMARY_SOURCE
 from tickflow.sources import landed
 from tickflow.sources.store import Store
 
@@ -25,13 +26,33 @@ def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                          "expected_range_min", "expected_range_max")
 
 
+#: Polls whose bodies are parsed in the first step of the search for the newest good one, and at most in one step.
+FIRST_LOOK, WIDEST_LOOK = 8, 4096
+
+
 def latest_ok_poll(polls: DataFrame, symbol_dim: DataFrame) -> int | None:
-    """Id of the newest successful primary ticker-list poll (ties to the greatest id)."""
-    ok = (landed.classify_poll_errors(
-        polls.where((F.col("source") == "binance") & (F.col("endpoint") == "ticker_list")), symbol_dim)
-        .where(F.col("error_class") == landed.OK))
-    k = order_key("fetched_at", id_col="poll_id")
-    return ok.agg(F.max_by("poll_id", k)).first()[0]
+    """Id of the newest successful primary ticker-list poll (ties to the greatest id).
+
+    Goes back in time from the newest delivered poll and stops at the first
+    step with a good one, so only a few bodies are parsed unless the service has been down for long.
+    """
+    lists = polls.where((F.col("source") == PRIMARY_SOURCE) & (F.col("endpoint") == "ticker_list"))
+    heads = lists.select("poll_id", "landed_at", "fetched_at", "http_status", "timed_out")
+    delivered = (landed.keep_first_delivery(heads, heads)
+                 .where(~F.coalesce("timed_out", F.lit(False)) & F.col("http_status").between(200, 299))
+                 .select("poll_id", order_key("fetched_at", id_col="poll_id").alias("_age")).distinct())
+    look, before = FIRST_LOOK, None
+    while True:
+        older = delivered if before is None else delivered.where(F.col("_age") < F.lit(before))
+        tried = older.orderBy(F.col("_age").desc()).limit(look).collect()
+        if not tried:
+            return None
+        ok = {r.poll_id for r in landed.classify_poll_errors(lists.where(F.col("poll_id").isin([r.poll_id for r in tried])), symbol_dim)
+              .where(F.col("error_class") == landed.OK).select("poll_id").collect()}
+        found = next((r.poll_id for r in tried if r.poll_id in ok), None)
+        if found is not None:
+            return found
+        look, before = min(4 * look, WIDEST_LOOK), tried[-1]["_age"]
 
 
 def audit_rows(rejected: DataFrame, stored_rejects: DataFrame) -> DataFrame:

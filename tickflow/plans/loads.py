@@ -186,16 +186,21 @@ def partition_tick_store(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- daily bars
 
-def upsert_bars(store: Store, batch_bars: DataFrame) -> DataFrame:
+def upsert_bars(store: Store, batch_bars: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
     """Merge ``batch_bars`` into the stored daily bars; returns one row per batch bar with action and id.
 
     The bars are kept by date: only the dates of the batch are read and written.
+    Stored bars of the (symbol, date) pairs in ``emptied`` that the batch lacks are dropped.
     """
     batch = materialize(batch_bars)
-    dates = [r.date for r in batch.select("date").distinct().collect()]  # at most one row for each day of the calendar
+    days = batch.select("date") if emptied is None else batch.select("date").unionByName(emptied.select("date"))
+    dates = [r.date for r in days.distinct().collect()]  # at most one row for each day of the calendar
     every = store.read("daily_bars")
     stored = every.where(F.col("date").isin(dates)) if store.parts("daily_bars") is None else store.read_parts("daily_bars", dates)
     merged, actions = keyed.merge_bars(stored, batch, F.current_timestamp(), every)
+    if emptied is not None:
+        key = ["symbol", "date"]
+        merged = merged.join(emptied.join(batch, key, "left_anti").select(key).distinct(), key, "left_anti")
     if dates:
         store.replace_parts("daily_bars", merged, "date", dates)
     return actions
