@@ -6,23 +6,26 @@ passage of any item that ends at the current word. Documents are streamed
 through it once. Where that passage is at least a window long, its words are
 hit; documents lose the passages, or go altogether if too much of them is hit.
 
-Only the automaton is sent to the tasks, and its size is bounded: a benchmark
-with more than ``BLOCK_WORDS`` words is searched for in several blocks.
+Automata are built in tasks, each of about ``BLOCK_WORDS`` words at most, and kept in the
+checkpoint folder. The driver hands them to the searching tasks one at a time, so neither holds
+more than one, however large the benchmark is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.tables import ROW, read, read_documents, with_row_keys
 from tickflow.llm.words import parts, split_words, text_buffers
-from tickflow.session import configure
+from tickflow.session import configure, materialize
 
 WINDOW = 10
 #: A document goes if more than this share of its words is hit.
@@ -129,17 +132,34 @@ class SuffixAutomaton:
         return spans, names
 
 
-def _blocks(items: DataFrame, window: int, block_words: int) -> Iterator[SuffixAutomaton]:
-    """Automata over consecutive items. Only one block's items are held at a time."""
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        words = _split(pa.array([item["text"]], pa.string())).hashes()
-        if block and size + len(words) > block_words:
-            yield SuffixAutomaton(block, window)
-            block, size = [], 0
-        block.append((item["item"], words))
-        size += len(words)
-    yield SuffixAutomaton(block, window)
+def _pieces(window: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts items into pieces of at most ``most`` words that overlap so far that each window lies in one of them."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, "text"):
+                words = _split(part.column("text"))
+                hashes, found = words.hashes(), []
+                for name, first, end in zip(part.column("item").to_pylist(), words.first[:-1].tolist(), words.first[1:].tolist()):
+                    if first < end:
+                        found += [(name, hashes[at : min(at + most, end)]) for at in range(first, max(first + 1, end - window + 1), most - window + 1)]
+                yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in found], pa.int64()), pa.array([piece.tobytes() for _, piece in found], pa.binary())],
+                                                 ["item", "words"])
+    return cut
+
+
+def _build(window: int) -> Callable[[pa.Table], pa.Table]:
+    def build(pieces: pa.Table) -> pa.Table:
+        items = [(name, np.frombuffer(words, dtype=np.uint64)) for name, words in zip(*(pieces.column(c).to_pylist() for c in ("item", "words")))]
+        return pa.table({"block": pieces.column("block")[:1], "automaton": pa.array([pickle.dumps(SuffixAutomaton(items, window))], pa.binary())})
+    return build
+
+
+def _automata(items: DataFrame, window: int, block_words: int) -> DataFrame:
+    """(block, automaton) over all items, built in tasks and stored. Equal pieces of an item, or of items without an id, count once."""
+    pieces = materialize(items.mapInArrow(_pieces(window, max(2 * window, block_words // 8)), "item long, words binary").dropDuplicates())
+    words = pieces.agg(F.sum(F.length("words")) / 8).first()[0] or 0
+    block = F.pmod(F.xxhash64("item", "words"), F.lit(max(1, -(-int(words) // block_words)))).alias("block")
+    return materialize(pieces.select(block, "item", "words").groupBy("block").applyInArrow(_build(window), "block long, automaton binary"))
 
 
 def _split(column: pa.Array):
@@ -160,9 +180,7 @@ def _runs(known: np.ndarray, first: np.ndarray, least: int) -> Iterator[tuple[in
 _SPANS = "array<struct<start:int,stop:int,from:int,to:int>>"
 
 
-def _search(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
+def _search(docs: DataFrame, shared: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = shared.value
         for batch in batches:
@@ -218,14 +236,25 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "do
     numbered, and stored for that.
     """
     asked = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
-    automata = list(_blocks(asked, window, block_words))
-    text = F.col(text_col).alias("text")
-    if len(automata) == 1:
-        return _search(docs.select(F.col(id_col).alias("id"), text), automata[0]).withColumnRenamed("id", id_col)
+    text, context = F.col(text_col).alias("text"), docs.sparkSession.sparkContext
+    automata = _automata(asked, window, block_words)
+    blocks = [r.block for r in automata.select("block").collect()]
+
+    def shared(block: int) -> Broadcast:
+        return context.broadcast(pickle.loads(automata.where(F.col("block") == block).first()["automaton"]))
+
+    if len(blocks) < 2:
+        only = shared(blocks[0]) if blocks else context.broadcast(SuffixAutomaton([], window))
+        return _search(docs.select(F.col(id_col).alias("id"), text), only).withColumnRenamed("id", id_col)
     rows = with_row_keys(docs.select(*dict.fromkeys([id_col, text_col, *(c for c in docs.columns if c == ROW)])))
     texts = rows.select(F.struct(F.col(ROW).alias("row"), F.col(id_col).alias("id")).alias("id"), text)
-    every = reduce(DataFrame.unionByName, [_search(texts, automaton) for automaton in automata])
-    return (every.groupBy(F.col("id.row").alias("_group"))
+    every = []
+    for block in blocks[:-1]:
+        automaton = shared(block)
+        every.append(materialize(_search(texts, automaton).where(F.size("spans") > 0)))
+        automaton.destroy()
+    every.append(_search(texts, shared(blocks[-1])))  # has a row for each document, hit or not
+    return (reduce(DataFrame.unionByName, every).groupBy(F.col("id.row").alias("_group"))
             .agg(F.first("id.id").alias(id_col), F.max("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
                  F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
             .drop("_group"))
