@@ -147,6 +147,22 @@ def test_dedup_stream_misses_only_late_first_arrivals(spark, tables):
     assert spark.read.parquet(out).count() == len(got) < len(first)
 
 
+def test_dedup_stream_keeps_its_keys_without_a_python_call_for_each(spark):
+    root = _scratch(spark, "dedup-many")
+    # Made up: 1,000 keys, each with a second row of a smaller id that was stored later.
+    rows = [(5000 + n if not again else n, "BTCUSDT", 100 + again, n % 50, n // 50, again) for n in range(1000) for again in (0, 1)]
+    made = spark.createDataFrame(rows, "id long, symbol string, price int, minute int, second int, again int").select(
+        "id", "symbol", F.col("price").cast("decimal(18,8)").alias("price"),
+        F.make_timestamp(F.lit(2026), F.lit(10), F.lit(5), F.lit(12), "minute", "second").alias("timestamp"),
+        F.make_timestamp(F.lit(2026), F.lit(10), F.lit(5), F.lit(14), F.lit(0), "again").alias("created_at"), F.lit("binance").alias("source"))
+    made.write.parquet(f"{root}/landing")
+    query = sdedup.start_stream_dedup(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", files_per_batch=100)
+    run_available(query)
+    assert {s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]} == {"dedupe"}
+    got = spark.read.schema(sdedup.OUT).parquet(f"{root}/out").collect()
+    assert len(got) == 1000 and {r.id for r in got} == set(range(5000, 6000))
+
+
 def test_daily_bars_stream_ends_at_batch_bars(spark, tables, sf0001):
     store = Store(spark, f"{checkpoint_root(spark)}/bars-{uuid.uuid4().hex[:8]}")
     store.seed("daily_bars", read_table(spark, sf0001, "daily_bars"))

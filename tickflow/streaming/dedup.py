@@ -1,20 +1,18 @@
 """Streaming de-duplication of (symbol, timestamp) keys with state bounded by a watermark.
 
-Every key has a state of its own, so the ticks of a busy pair spread over all
-tasks. Of the rows that arrive for a new key in one micro-batch, the earliest by
-(created_at, id) is kept; later ones find the state and are dropped. A
-timer clears the state once the watermark (greatest event time seen minus ``delay``)
-has passed the key. Rows older than the watermark are dropped: such a first arrival may
-be missing, but a second row of a key can never appear.
+Of the rows that arrive for a key in one micro-batch, the earliest by (created_at, id)
+goes on; ``dropDuplicates`` lets it pass if the key is new and remembers the
+key until the watermark (greatest event time seen minus ``delay``) has passed it. Rows are
+spread by key, so the ticks of a busy pair lie in all tasks. Rows older than the
+watermark are dropped: such a first arrival may be missing, but a second row of a key can never appear.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tickflow.schemas import PRICE, TICKS
@@ -27,39 +25,35 @@ OUT = StructType([
     StructField("price", PRICE),
 ])
 
+KEY = ["symbol", "timestamp"]
 
-class FirstArrival(StatefulProcessor):
-    """Lets the first row of a key pass and remembers the key until its timer."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.seen = handle.getValueState("seen", "id long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first = pd.concat(list(rows)).sort_values(["created_at", "id"]).head(1)
-        time = int(first["timestamp"].iloc[0].value // 1_000_000)
-        if time < timerValues.getCurrentWatermarkInMs() or self.seen.exists():
-            return
-        self.seen.update((int(first["id"].iloc[0]),))
-        self.handle.registerTimer(time + 1)
-        yield first[["symbol", "timestamp", "id", "price"]]
+# Groups of keys in a micro-batch; each is sorted in memory.
+KEY_GROUPS = 1024
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.seen.clear()
-        return iter([])
 
-    def close(self) -> None:
-        pass
+def _earliest(rows: pa.Table) -> pa.Table:
+    """The earliest row of each key."""
+    rows = rows.sort_by([("created_at", "ascending"), ("id", "ascending")])
+    places = rows.select(KEY).append_column("place", pa.array(np.arange(len(rows))))
+    return rows.take(places.group_by(KEY).aggregate([("place", "min")])["place_min"]).select(OUT.fieldNames())
 
 
 def dedup_stream(ticks: DataFrame, delay: str = "1 hour") -> DataFrame:
     """First arrivals of each (symbol, timestamp) key of a tick stream."""
-    # Where Spark drops late rows itself, it counts those exactly at the watermark as late; a millisecond more keeps them.
-    return (ticks.withWatermark("timestamp", f"{delay} 1 millisecond")
-            .groupBy("symbol", "timestamp").transformWithStateInPandas(FirstArrival(), OUT, "append", "eventTime"))
+    group = F.pmod(F.xxhash64(*KEY), F.lit(KEY_GROUPS))
+    first = ticks.select(*OUT.fieldNames(), "created_at").groupBy(group).applyInArrow(_earliest, OUT)
+    # Where Spark drops late rows, it counts those exactly at the watermark as late; a millisecond more keeps them.
+    return first.withWatermark("timestamp", f"{delay} 1 millisecond").dropDuplicates(KEY)
 
 
 def start_stream_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        delay: str = "1 hour", available_now: bool = True, files_per_batch: int = 1):
     """Start the de-duplicating stream from tick files in ``landing_dir`` into Parquet at ``out_dir``."""
-    return start_file_sink(dedup_stream(file_stream(spark, landing_dir, TICKS, files_per_batch), delay), out_dir, checkpoint_dir, available_now)
+    # With one stateful step, late rows and forgotten keys can go by the same watermark; otherwise keys stay for one more micro-batch.
+    several = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(several)
+    spark.conf.set(several, "false")
+    try:
+        return start_file_sink(dedup_stream(file_stream(spark, landing_dir, TICKS, files_per_batch), delay), out_dir, checkpoint_dir, available_now)
+    finally:
+        spark.conf.set(several, before)
