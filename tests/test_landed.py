@@ -5,8 +5,11 @@ faults of the two quote services' responses.
 """
 
 import datetime as dt
+import time
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from tests.helpers import dim
 from tickflow.operators import audit
 from tickflow.schemas import LANDED_POLLS
@@ -105,3 +108,13 @@ def test_current_price_lines(spark):
     lines = {(r.poll_id, r.symbol): (r.position, r.line) for r in audit.current_prices(polls(spark), dim(spark)).collect()}
     assert lines[(1, "BTCUSDT")] == (1, "BTCUSDT: $77,102.68")
     assert lines[(1, "SOLUSDT")] == (3, "SOLUSDT: $0.00")
+
+
+def test_time_for_keyed_quotes_follows_their_number(spark):
+    # Made-up bodies of 4,000 quotes each. Parsing a body again for every quote would take minutes.
+    body = "{" + ",".join(f'"coin-{n}":{{"usd":{n}.5}}' for n in range(4000)) + "}"
+    bodies = spark.range(20).select(F.concat(F.lit(body), F.repeat(F.lit(" "), F.col("id").cast("int"))).alias("body"))
+    begin = time.monotonic()
+    found = bodies.select(F.explode(F.map_values(landed.keyed_quotes(F.col("body")))).alias("q")).agg(F.count("q.usd"), F.sum("q.usd")).first()
+    assert found[0] == 80_000 and found[1] == 20 * (sum(range(4000)) + 2000)
+    assert time.monotonic() - begin < 30
