@@ -2,12 +2,14 @@
 
 import datetime as dt
 import uuid
+from collections import Counter
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, ticks
 from tickflow.operators import keyed
+from tickflow.operators.ordering import with_position
 from tickflow.schemas import DAILY_BARS
 from tickflow.session import checkpoint_root
 from tickflow.sources.store import Store
@@ -85,3 +87,11 @@ def test_attach_reads_in_place_and_never_writes_there(spark):
     assert before == after
     store.replace("price_ticks", store.read("price_ticks").where(F.col("id") > 1))
     assert sorted(r.id for r in store.read("price_ticks").collect()) == [2, 3]
+
+
+def test_positions_are_sorted_in_as_many_tasks_as_asked(spark):
+    rows = spark.range(4000).select((F.col("id") * 7919 % 4000).alias("key"))
+    placed = with_position(rows, F.col("key"), tasks=40).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.key, r.position) for r in placed) == [(k, k + 1) for k in range(4000)]
+    shares = Counter(r.task for r in placed)
+    assert len(shares) > 30 and max(shares.values()) < 300
