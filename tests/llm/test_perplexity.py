@@ -75,3 +75,10 @@ def test_both_ends_of_the_band_reject(spark):
     assert sum(kept[k].kept for k in range(200)) >= 198
     assert not kept[200].kept and not kept[200].base_failed and kept[200].log_perplexity > middle
     assert not kept[201].kept and not kept[201].base_failed and kept[201].log_perplexity < middle
+
+
+def test_texts_are_dealt_out_once(spark):
+    docs = configure(spark).createDataFrame([(k, f"the cat {k} sat on the mat", "en") for k in range(40)], "doc_id long, text string, lang string")
+    scored = perplexity.score_perplexity(docs)
+    assert len(scored.collect()) == 40
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()

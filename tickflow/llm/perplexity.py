@@ -177,7 +177,7 @@ def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """The logarithms of the grams that blocks ask one slice for."""
     known, *logs = (np.frombuffer(model.column(c)[0].as_buffer(), dtype=t) for c, t in (("grams", np.int64), ("logs0", np.float32), ("logs1", np.float32)))
     at = [np.searchsorted(known, _unpressed(g.as_py())) for g in asked.column("grams")]
-    return pa.table({"block": asked.column("block"), "slice": asked.column("slice"), "texts": pa.nulls(len(at), pa.binary()),
+    return pa.table({"block": asked.column("block"), "slice": asked.column("slice"),
                      **{f"logs{half}": pa.array([logs[half][a].tobytes() for a in at], pa.binary()) for half in (0, 1)}})
 
 
@@ -224,8 +224,8 @@ def score_perplexity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     model, chars = train_model(texts)
     slices = 2 * max(4, chars >> 27, model.count() >> 22) + 1
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block of texts, packed, and the grams that it needs from each slice."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts in compressed blocks."""
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in parts(batch, "text", BLOCK_BYTES):
@@ -233,21 +233,25 @@ def score_perplexity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
                     out.write_batch(part)
-                grams = _wanted(part, slices)
-                wanted, at = np.unique(grams % slices, return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * (len(wanted) + 1)), pa.array([None, *wanted.tolist()], pa.int64()),
-                     pa.array([sink.getvalue().to_pybytes(), *[None] * len(wanted)], pa.binary()),
-                     pa.array([None, *(_pressed(g) for g in np.split(grams, at[1:]) if len(g))], pa.binary())],
-                    ["block", "slice", "texts", "grams"])
-
-    def score(table: pa.Table) -> pa.Table:
-        held = table.column("texts").drop_null()[0].as_buffer()
-        texts = pa.ipc.open_stream(held).read_next_batch()
-        answers = table.filter(table.column("texts").is_null()).sort_by("slice")
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "texts"])
+
+    def opened(table: pa.Table) -> pa.RecordBatch:
+        return pa.ipc.open_stream(table.column("texts")[0].as_buffer()).read_next_batch()
+
+    def ask(table: pa.Table) -> pa.Table:
+        """The grams that a block needs from each slice."""
+        grams = _wanted(opened(table), slices)
+        wanted, at = np.unique(grams % slices, return_index=True)
+        return pa.table({"block": pa.array(table.column("block").to_pylist() * len(wanted), pa.int64()), "slice": pa.array(wanted, pa.int64()),
+                         "grams": pa.array([_pressed(g) for g in np.split(grams, at[1:]) if len(g)], pa.binary())})
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, answers = opened(table), answers.sort_by("slice")
         logs = [np.concatenate([np.zeros(0, np.float32), *(np.frombuffer(v.as_buffer(), dtype=np.float32) for v in answers.column(c))])
                 for c in ("logs0", "logs1")]
         known = _wanted(texts, slices)
+        if len(known) != len(logs[0]):
+            raise RuntimeError("the texts changed while they were scored")
         order = np.argsort(known)
         known, logs = known[order], np.stack(logs)[:, order].astype(np.float64)
         out = []
@@ -261,12 +265,12 @@ def score_perplexity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                  pa.array(-np.diff(sums) / np.maximum(counts["n_words"], 1))], ["id", "lang", *_COUNTS, "log_perplexity"]))
         return pa.Table.from_batches(out)
 
-    asked = materialize(texts.mapInArrow(ask, "block long, slice long, texts binary, grams binary"))
-    logs = "block long, slice long, texts binary, logs0 binary, logs1 binary"
-    answers = (asked.where("slice is not null").groupBy("slice").cogroup(store_model(model, slices).groupBy("slice")).applyInArrow(_answer, logs))
-    packed = asked.where("slice is null").select("block", "slice", "texts", *[F.lit(None).cast("binary").alias(f"logs{half}") for half in (0, 1)])
+    # Blocks are dealt out once: they ask and are scored where they lie, so the corpus is on disk a single time.
+    packed = texts.mapInArrow(pack, "block long, texts binary").repartition("block")
+    answers = (packed.groupBy("block").applyInArrow(ask, "block long, slice long, grams binary").groupBy("slice")
+               .cogroup(store_model(model, slices).groupBy("slice")).applyInArrow(_answer, "block long, slice long, logs0 binary, logs1 binary"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return packed.unionByName(answers).groupBy("block").applyInArrow(
+    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"id {kind}, lang string, {', '.join(f'{c} long' for c in _COUNTS)}, log_perplexity double").withColumnRenamed("id", id_col)
 
 
