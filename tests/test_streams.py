@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import bag
 from tickflow.operators import bars, gate
 from tickflow.plans.context import Tables
+from tickflow.plans.loads import secondary_batch
 from tickflow.session import checkpoint_root
 from tickflow.sources.store import Store
 from tickflow.sources.tables import read_table
@@ -18,7 +19,7 @@ from tickflow.streaming import bars as sbars
 from tickflow.streaming import dedup as sdedup
 from tickflow.streaming import gate as sgate
 from tickflow.streaming import ingest as singest
-from tickflow.streaming.common import run_available
+from tickflow.streaming.common import BatchCache, run_available
 
 
 def _land(df, order, root, n_files):
@@ -178,3 +179,14 @@ def test_daily_bars_stream_ends_at_batch_bars(spark, tables, sf0001):
     got = store.read("daily_bars").join(expected.select("symbol", "date"), ["symbol", "date"], "left_semi")
     assert bag(got.select(cols).collect()) == bag(expected.select(cols).collect())
     assert store.read("daily_bars").select("symbol", "date").distinct().count() == store.read("daily_bars").count()
+
+
+def test_quotes_are_parsed_once_for_each_poll(spark, tables):
+    ticks = secondary_batch(tables.landed_polls, tables.symbol_dim)
+    assert ticks._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+
+
+def test_a_small_kept_frame_has_few_partitions(spark, tables):
+    with BatchCache() as cache:
+        kept = cache.keep(tables.landed_polls.groupBy("source").count())
+        assert kept.count() == 2 and kept.rdd.getNumPartitions() == 1
