@@ -13,6 +13,7 @@ from tickflow.operators import bars, gate
 from tickflow.plans.context import Tables
 from tickflow.plans.loads import secondary_batch
 from tickflow.session import checkpoint_root
+from tickflow.sources import landed
 from tickflow.sources.store import Store
 from tickflow.sources.tables import read_table
 from tickflow.streaming import bars as sbars
@@ -190,3 +191,14 @@ def test_a_small_kept_frame_has_few_partitions(spark, tables):
     with BatchCache() as cache:
         kept = cache.keep(tables.landed_polls.groupBy("source").count())
         assert kept.count() == 2 and kept.rdd.getNumPartitions() == 1
+
+
+def test_polls_of_a_batch_are_parsed_before_they_are_compared(spark, tables, monkeypatch):
+    plans = []
+    real = landed.parse_polls
+    monkeypatch.setattr(landed, "parse_polls", lambda polls, dim: plans.append(polls._jdf.queryExecution().optimizedPlan().toString()) or real(polls, dim))
+    store = Store(spark, f"{checkpoint_root(spark)}/parse-{uuid.uuid4().hex[:8]}")
+    store.seed("price_ticks", tables.price_ticks.limit(10))
+    singest.seed_ingest_baselines(store)
+    singest.ingest_micro_batch(store, tables.landed_polls.limit(20), 0, tables.symbol_dim)
+    assert len(plans) == 1 and "Window" not in plans[0] and "Join" not in plans[0]
