@@ -202,3 +202,17 @@ def test_polls_of_a_batch_are_parsed_before_they_are_compared(spark, tables, mon
     singest.seed_ingest_baselines(store)
     singest.ingest_micro_batch(store, tables.landed_polls.limit(20), 0, tables.symbol_dim)
     assert len(plans) == 1 and "Window" not in plans[0] and "Join" not in plans[0]
+
+
+def test_gate_state_has_no_more_partitions_than_its_pairs_need(spark, tables):
+    root, name = _scratch(spark, "gate-few"), "spark.sql.shuffle.partitions"
+    tables.price_ticks.limit(50).write.parquet(f"{root}/landing")
+    usual = spark.conf.get(name)
+    spark.conf.set(name, 40)
+    try:
+        query = sgate.start_stream_gate(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", tables.symbol_dim, files_per_batch=100)
+        run_available(query)
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, usual)
+    assert {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]} == {2 * spark.sparkContext.defaultParallelism}

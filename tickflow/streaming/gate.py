@@ -82,4 +82,4 @@ def gate_stream(ticks: DataFrame, symbol_dim: DataFrame) -> DataFrame:
 def start_stream_gate(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       symbol_dim: DataFrame, available_now: bool = True, files_per_batch: int = 1):
     """Start the gate over tick files landing in ``landing_dir``, with outcomes as Parquet in ``out_dir``; returns the StreamingQuery."""
-    return start_file_sink(gate_stream(file_stream(spark, landing_dir, TICKS, files_per_batch), symbol_dim), out_dir, checkpoint_dir, available_now)
+    return start_file_sink(gate_stream(file_stream(spark, landing_dir, TICKS, files_per_batch), symbol_dim), out_dir, checkpoint_dir, available_now, few_keys=True)
