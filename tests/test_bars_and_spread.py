@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from tests.helpers import T0, empty_ticks, ticks
 from tickflow.operators import bars, spread
 
@@ -67,3 +69,13 @@ def test_latest_breaks_ties_by_smallest_id(spark):
 
     p = ticks(spark, [(9, "BTCUSDT", 1, 5), (4, "BTCUSDT", 2, 5), (1, "BTCUSDT", 3, 1)])
     assert latest_per_symbol(p).collect()[0].price == D(2)
+
+
+def test_copies_are_collapsed_in_tasks_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(bars, "ROWS_PER_TASK", 50, raising=False)
+    made = ticks(spark, [(i % 1900, "BTCUSDT", 100, i % 1900) for i in range(2000)])
+    rows = bars._distinct_rows(made, ["symbol"])
+    dealt = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 1900 and max(r["count"] for r in dealt) <= 100
+    # No task may gather rows in memory before they are dealt out.
+    assert "Aggregate" not in rows._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
